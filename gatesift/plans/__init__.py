@@ -1,0 +1,10 @@
+"""End-to-end jobs and the queries built from them."""
+
+
+def reset_caches() -> None:
+    """Forget per-session shared inputs (training sets, traffic) so the next job rebuilds them."""
+    from gatesift.plans import detector_data, screening_queries
+
+    detector_data._CACHE.clear()
+    screening_queries._TRAFFIC.clear()
+    screening_queries._DETECTORS.clear()

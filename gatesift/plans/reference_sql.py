@@ -1,0 +1,84 @@
+"""DuckDB statements that state what some queries return, used to test them.
+
+Each statement reads the input tables as views under their own names.
+``WS`` is the whitespace class of ``gatesift.functions.text`` (RE2 accepts it).
+"""
+
+from __future__ import annotations
+
+from gatesift.functions.labels import DECIMAL_NUMBER
+from gatesift.functions.text import WS
+
+_STRIP = f"'^{WS}+|{WS}+$'"
+_LABEL = (
+    f"CASE WHEN regexp_full_match(t, '{DECIMAL_NUMBER[1:-1]}') THEN CAST(trunc(CAST(t AS DOUBLE)) AS INTEGER) "
+    "WHEN t <> '' THEN 1 ELSE 0 END"
+)
+
+COERCE_BINARY_LABELS = f"""
+SELECT sample_id, {_LABEL} AS label
+FROM (SELECT sample_id, regexp_replace(coalesce(is_malicious, ''), {_STRIP}, '', 'g') AS t FROM labelled_samples)
+"""
+
+TRAINING_ROWS_SQL = f"""
+WITH s AS (
+  SELECT sample_id, regexp_replace(coalesce(payload, ''), {_STRIP}, '', 'g') AS payload, {_LABEL} AS label
+  FROM (SELECT *, regexp_replace(coalesce(is_malicious, ''), {_STRIP}, '', 'g') AS t FROM labelled_samples)
+), f AS (
+  SELECT sample_id, payload, label, row_number() OVER (PARTITION BY payload ORDER BY sample_id) AS rn
+  FROM s WHERE payload <> ''
+)
+SELECT sample_id, payload, label FROM f WHERE rn = 1 AND label IN (0, 1)
+"""
+
+CLASS_BALANCE = f"""
+WITH r AS ({TRAINING_ROWS_SQL})
+SELECT label, count(*) AS n, count(*) / sum(count(*)) OVER () AS share FROM r GROUP BY label
+"""
+
+NORMALIZE_PAYLOADS = """
+SELECT sample_id, p AS payload FROM (
+  SELECT sample_id, replace(replace(replace(coalesce(payload, ''), chr(65279), ''), chr(13), ' '), chr(10), ' ') AS p
+  FROM labelled_samples) WHERE p <> ''
+"""
+
+PENDING_MODELS = """
+WITH specs(target, model, seq) AS (VALUES
+  ('SQLInjection', 'NaiveBayes', 1), ('SQLInjection', 'SVM', 2), ('SQLInjection', 'LogisticRegression', 3),
+  ('SQLInjection', 'DecisionTree', 4), ('SQLInjection', 'Bagging', 5), ('SQLInjection', 'AdaBoost', 6),
+  ('SQLInjection', 'RandomForest', 7), ('SQLInjection', 'Stacking', 8),
+  ('XSS', 'NaiveBayes', 1), ('XSS', 'SVM', 2), ('XSS', 'LogisticRegression', 3),
+  ('XSS', 'DecisionTree', 4), ('XSS', 'Bagging', 5), ('XSS', 'AdaBoost', 6))
+SELECT target, model, seq FROM specs s
+WHERE NOT EXISTS (SELECT 1 FROM model_ledger l WHERE l.target = s.target AND l.model = s.model)
+"""
+
+READ_MODEL_LEDGER = f"""
+SELECT entry_id, target, model,
+  CASE WHEN regexp_full_match(t, '{DECIMAL_NUMBER[1:-1]}') THEN CAST(t AS DOUBLE) END AS accuracy,
+  report_file, model_file
+FROM (SELECT *, regexp_replace(accuracy, {_STRIP}, '', 'g') AS t FROM model_ledger)
+"""
+
+BEST_MODEL_OF_LEDGER = f"""
+WITH l AS ({READ_MODEL_LEDGER}), ok AS (
+  SELECT *, row_number() OVER (PARTITION BY target ORDER BY accuracy DESC, entry_id) AS rn
+  FROM l WHERE accuracy IS NOT NULL AND (target <> 'XSS' OR model_file IS NOT NULL))
+SELECT target, entry_id, model, accuracy, model_file FROM ok WHERE rn = 1
+"""
+
+DEDUPE_REDELIVERED_REQUESTS = """
+SELECT DISTINCT request_id, ts, received_at, src_ip, method, host, path, query_string, content_type, body,
+  user_agent, cookie FROM http_requests
+"""
+
+QUERIES = {
+    "coerce_binary_labels": COERCE_BINARY_LABELS,
+    "training_rows_sql": TRAINING_ROWS_SQL,
+    "class_balance": CLASS_BALANCE,
+    "normalize_payloads": NORMALIZE_PAYLOADS,
+    "pending_models": PENDING_MODELS,
+    "read_model_ledger": READ_MODEL_LEDGER,
+    "best_model_of_ledger": BEST_MODEL_OF_LEDGER,
+    "dedupe_redelivered_requests": DEDUPE_REDELIVERED_REQUESTS,
+}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,10 +23,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.get()
     root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(HDFS, S3, ...) that every executor can reach"
-        )
+        # Unset: fall back to the session's table store, which a cluster shares.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        root = f"{warehouse}/_checkpoints"
+        warnings.warn(f"spark.checkpoint.dir is not set; checkpointing under {root}")
     sc.setCheckpointDir(root)
     return sc._jsc.sc().getCheckpointDir().get()
 
