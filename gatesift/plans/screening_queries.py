@@ -141,8 +141,7 @@ def match_rules(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    t = traffic(spark, root)
-    return rule_matching.rule_verdicts(t.requests, t.candidates, _rules(spark, root))
+    return rule_matching.rule_verdicts_by_row(traffic(spark, root).requests, _rules(spark, root))
 
 
 def screen_requests_with_rules(spark: SparkSession, root: str) -> DataFrame:
