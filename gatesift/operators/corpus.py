@@ -28,7 +28,7 @@ def loaded_rows(sources: DataFrame, lines: DataFrame) -> DataFrame:
         F.lit(1).alias("is_malicious"), "injection_type",
     )
     attacks = normalize_payloads(attacks)
-    benign = parse_benign_csv(sources, lines).select("source_rank", "line_pos", "payload", "is_malicious", "injection_type")
+    benign = parse_benign_csv(sources, lines, strip_bom=True).select("source_rank", "line_pos", "payload", "is_malicious", "injection_type")
     return attacks.unionByName(benign)
 
 
