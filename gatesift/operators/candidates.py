@@ -152,15 +152,28 @@ def candidate_list(fields: DataFrame, body: Column) -> Column:
     return bind(stripped, distinct_first)
 
 
-def extract_candidates(requests: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """(request_id, keep..., pos, location, payload): one row per candidate of each request.
+def with_candidates(requests: DataFrame) -> DataFrame:
+    """All request columns plus ``candidates``: the ordered candidate array of each row.
 
-    ``requests`` should hold one row per request_id (see ``dedupe_requests``).
+    A projection: the rows keep whatever partitioning they had (for example
+    by request_id after deduplication).
     """
+    staged = decode_request_fields(requests, carry=[c for c in requests.columns if c != "request_id"])
+    return staged.select(*requests.columns, candidate_list(staged, F.col("body")).alias("candidates"))
+
+
+def explode_candidates(with_cands: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """(request_id, keep..., pos, location, payload) from ``with_candidates`` rows."""
     extra = keep or []
-    staged = decode_request_fields(requests, carry=[*extra, F.col("body").alias("_raw_body")])
-    listed = staged.select("request_id", *extra, candidate_list(staged, F.col("_raw_body")).alias("c"))
-    return listed.select("request_id", *extra, F.posexplode("c").alias("pos", "c")).select(
+    return with_cands.select("request_id", *extra, F.posexplode("candidates").alias("pos", "c")).select(
         "request_id", *extra, F.col("pos").cast("int").alias("pos"), F.col("c.location").alias("location"),
         F.col("c.payload").alias("payload"),
     )
+
+
+def extract_candidates(requests: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """(request_id, keep..., pos, location, payload): one row per candidate of each request.
+
+    ``requests`` should hold one row per request_id (see ``dedupe_requests``).
+    """
+    return explode_candidates(with_candidates(requests), keep)

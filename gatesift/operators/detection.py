@@ -74,19 +74,24 @@ def deciding_hits(scores: DataFrame) -> DataFrame:
     return first.select("request_id", "d.detector_rank", "d.pos", "d.detector")
 
 
-def request_verdicts(requests: DataFrame, candidates: DataFrame, scores: DataFrame) -> DataFrame:
-    """One verdict per request: blocked (400) on the deciding hit, otherwise allowed."""
-    decided = deciding_hits(scores).join(
-        candidates.select("request_id", "pos", "payload", "location"), ["request_id", "pos"], "inner"
-    )
+def request_verdicts(requests: DataFrame, scores: DataFrame) -> DataFrame:
+    """One verdict per request: blocked (400) on the deciding hit, otherwise allowed.
+
+    ``requests`` carries each request's ``candidates`` array (see
+    ``with_candidates``), so the deciding payload is looked up by position
+    and the only join is on request_id: when both sides descend from the
+    same deduplication they share its partitioning and nothing reshuffles.
+    """
+    decided = deciding_hits(scores)
     blocked = F.col("detector").isNotNull()
-    return requests.select("request_id", "ts", "src_ip").join(decided, "request_id", "left").select(
+    chosen = F.element_at(F.col("candidates"), F.col("pos") + 1)
+    return requests.select("request_id", "ts", "src_ip", "candidates").join(decided, "request_id", "left").select(
         "request_id", "ts", "src_ip",
         F.when(blocked, F.lit(BLOCKED)).otherwise(F.lit(ALLOWED)).alias("action"),
         F.col("detector").alias("attack_type"),
-        F.col("payload"),
+        F.when(blocked, chosen["payload"]).alias("payload"),
         F.when(blocked, F.lit(MODEL_BLOCK_STATUS)).alias("status"),
-        F.col("location"),
+        F.when(blocked, chosen["location"]).alias("location"),
     )
 
 

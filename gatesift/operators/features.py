@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gatesift.functions.text import ngram_terms, term_counts, tokenize
 from gatesift.operators.ordering import dense_index
-from gatesift.session import cut_lineage
+from gatesift.session import keep
 
 # Rows of a table that may be shipped whole to every executor.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -41,12 +41,12 @@ def fit_vocabulary(counts: DataFrame, min_df: int = 1) -> DataFrame:
     """(term, term_id, df): every term in at least ``min_df`` rows, ids in code-point order.
 
     Spark compares strings by UTF-8 bytes, which is code-point order.  The ids
-    are assigned by ``dense_index`` (range partitions plus offsets), and the
-    result is written to the checkpoint folder: it is a model artefact that
-    every later join reads.
+    are assigned by ``dense_index`` (range partitions plus offsets, computed
+    from rows written once to the checkpoint folder), so recomputing a lost
+    block gives the same ids.
     """
     terms = document_frequencies(counts).filter(F.col("df") >= min_df)
-    return cut_lineage(dense_index(terms, ["term"], name="term_id").select("term", "term_id", "df"))
+    return keep(dense_index(terms, ["term"], name="term_id").select("term", "term_id", "df"))
 
 
 def vocabulary_size_by_min_df(counts: DataFrame, grid: tuple[int, ...] = (1, 2, 5, 10, 20, 40)) -> DataFrame:

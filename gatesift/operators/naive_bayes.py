@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatesift.operators.features import sized_for_join
-from gatesift.session import cut_lineage
+from gatesift.session import keep
 
 
 @dataclass
@@ -46,7 +46,7 @@ def fit_naive_bayes(counts: DataFrame, vocabulary: DataFrame, rows: DataFrame, a
     table = vocabulary.select("term").join(per_term, "term", "left").select(
         "term", F.coalesce("n0", F.lit(0)).cast("long").alias("n0"), F.coalesce("n1", F.lit(0)).cast("long").alias("n1")
     )
-    table = cut_lineage(table)
+    table = keep(table)
     totals = table.agg(F.count(F.lit(1)).alias("v"), F.sum("n0").alias("t0"), F.sum("n1").alias("t1")).first()
     v, t0, t1 = totals["v"], totals["t0"] or 0, totals["t1"] or 0
     weights = table.select(
@@ -59,7 +59,7 @@ def fit_naive_bayes(counts: DataFrame, vocabulary: DataFrame, rows: DataFrame, a
         prior = math.inf if n0 == 0 else -math.inf
     else:
         prior = math.log(n1 / n) - math.log(n0 / n)
-    return NaiveBayesModel(cut_lineage(weights), prior, class_rows)
+    return NaiveBayesModel(weights, prior, class_rows)
 
 
 def term_scores(model: NaiveBayesModel, counts: DataFrame, id_cols: list[str]) -> DataFrame:

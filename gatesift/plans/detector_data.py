@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gatesift.operators.features import fit_vocabulary, ngram_counts
 from gatesift.operators.training_data import stratified_split, training_rows_sql, training_rows_xss
-from gatesift.session import cut_lineage
+from gatesift.session import cut_lineage, keep
 from gatesift.sources.tables import read_table
 
 TARGETS = ("SQLInjection", "XSS")
@@ -41,8 +41,8 @@ class DetectorData:
 
 
 def build_detector_data(rows: DataFrame, target: str) -> DetectorData:
-    rows = cut_lineage(rows)
-    counts = cut_lineage(ngram_counts(rows, ["sample_id"], carry=["label"]))
+    rows = keep(rows)
+    counts = keep(ngram_counts(rows, ["sample_id"], carry=["label"]))
     return DetectorData(target, rows, counts, fit_vocabulary(counts))
 
 

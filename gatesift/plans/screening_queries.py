@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from gatesift.operators import detection, rule_matching
 from gatesift.operators.candidates import decode_request_fields as decode_fields
-from gatesift.operators.candidates import extract_candidates
+from gatesift.operators.candidates import explode_candidates, with_candidates
 from gatesift.operators.features import known_term_counts
 from gatesift.operators.log_reports import utc_day
 from gatesift.operators.naive_bayes import fit_naive_bayes
 from gatesift.plans.detector_data import detector_data
-from gatesift.session import cut_lineage
+from gatesift.session import cut_lineage, keep
 from gatesift.sources.rules import active_rule_list, load_waf_rules as load_rules, quarantined_rules
 from gatesift.sources.tables import read_table
 
@@ -27,7 +27,7 @@ DETECTORS = ("SQLInjection", "XSS")
 
 @dataclass
 class Traffic:
-    requests: DataFrame     # one row per request_id
+    requests: DataFrame     # one row per request_id, with its candidates array
     candidates: DataFrame   # (request_id, pos, location, payload)
     terms: DataFrame        # (request_id, pos, term, tf)
 
@@ -39,8 +39,11 @@ _DETECTORS: dict[tuple, list] = {}
 def traffic(spark: SparkSession, root: str) -> Traffic:
     key = (id(spark), root)
     if key not in _TRAFFIC:
-        requests = cut_lineage(detection.dedupe_requests(read_table(spark, root, "http_requests")))
-        candidates = cut_lineage(extract_candidates(requests))
+        # Deduplication hash-partitions by request_id; everything after it is
+        # projections, explodes, broadcast joins and aggregates on request_id,
+        # so the verdict plan reuses that one shuffle.
+        requests = with_candidates(detection.dedupe_requests(read_table(spark, root, "http_requests")))
+        candidates = explode_candidates(requests)
         terms = detection.candidate_terms(candidates)
         _TRAFFIC[key] = Traffic(requests, candidates, terms)
     return _TRAFFIC[key]
@@ -63,7 +66,7 @@ def _scores(spark: SparkSession, root: str) -> DataFrame:
 
 def _verdicts(spark: SparkSession, root: str) -> DataFrame:
     t = traffic(spark, root)
-    return detection.request_verdicts(t.requests, t.candidates, _scores(spark, root))
+    return detection.request_verdicts(t.requests, _scores(spark, root))
 
 
 def dedupe_redelivered_requests(spark: SparkSession, root: str) -> DataFrame:

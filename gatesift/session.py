@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 import warnings
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -42,6 +43,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def keep(df: DataFrame) -> DataFrame:
+    """Persist a deterministic intermediate that several jobs read.
+
+    Unlike a checkpoint, a persisted table keeps its partitioning, so later
+    joins and aggregates on the same key need no new shuffle; a lost
+    executor's blocks are recomputed from the (deterministic) lineage.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the shared checkpoint root for one job run."""
     root = checkpoint_root(spark).rstrip("/")

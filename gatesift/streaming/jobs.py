@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gatesift.operators import detection, rule_matching
-from gatesift.operators.candidates import extract_candidates
+from gatesift.operators.candidates import explode_candidates, with_candidates
 from gatesift.operators.log_reports import traffic_totals
 from gatesift.sources import proxy_log
 from gatesift.sources.rules import Rule
@@ -78,9 +78,9 @@ def start_request_verdicts(stream: DataFrame, detectors: list[detection.Detector
         spark = batch.sparkSession
         done = sinks.read_batches(spark, out, VERDICT_SCHEMA, before=batch_id).select("request_id")
         fresh = batch.dropDuplicates(["request_id"]).join(done, "request_id", "left_anti")
-        candidates = extract_candidates(fresh)
-        scores = detection.score_candidates(detection.candidate_terms(candidates), detectors)
-        verdicts = detection.request_verdicts(fresh, candidates, scores).drop("location")
+        requests = with_candidates(fresh)
+        scores = detection.score_candidates(detection.candidate_terms(explode_candidates(requests)), detectors)
+        verdicts = detection.request_verdicts(requests, scores).drop("location")
         sinks.write_batch(verdicts, out, batch_id)
 
     return _run(distinct_requests(stream).writeStream.foreachBatch(handle), checkpoint, available_now)

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gatesift.operators import detection
-from gatesift.operators.candidates import extract_candidates
+from gatesift.operators.candidates import explode_candidates, extract_candidates, with_candidates
 from gatesift.operators.naive_bayes import NaiveBayesModel
 
 SCHEMA = "request_id long, path string, query_string string, content_type string, body string"
@@ -56,9 +56,9 @@ def screened(spark):
     ).withColumn("ts", F.to_timestamp("ts"))
     first = _detector(spark, "First", 1, {"c2": 5.0})
     second = _detector(spark, "Second", 2, {"c0": 5.0})
-    cands = extract_candidates(reqs)
-    scores = detection.score_candidates(detection.candidate_terms(cands), [first, second])
-    verdicts = detection.request_verdicts(reqs, cands, scores)
+    with_cands = with_candidates(reqs)
+    scores = detection.score_candidates(detection.candidate_terms(explode_candidates(with_cands)), [first, second])
+    verdicts = detection.request_verdicts(with_cands, scores)
     allow = spark.createDataFrame([("default", ["192.0.2.10", " 10.0.0.9"])], "list_name string, whitelisted_ips array<string>")
     return verdicts, allow
 

@@ -34,7 +34,7 @@ def test_verdict_stream_equals_batch_across_restart(spark, sf_small, tmp_path):
     streamed = jobs.read_verdicts(spark, out)
     batch = screening_queries.screen_requests_with_detectors(spark, sf_small)
     assert streamed.count() == streamed.select("request_id").distinct().count()
-    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    assert sorted(tuple(r) for r in streamed.collect()) == sorted(tuple(r) for r in batch.collect())
 
     allow = read_table(spark, sf_small, "ip_allowlist")
     bl_out, bl_ckpt = str(tmp_path / "blocklist"), str(tmp_path / "bl_checkpoint")
@@ -76,7 +76,7 @@ def test_rule_and_log_streams_equal_batch(spark, sf_small, tmp_path):
     jobs.wait_all([jobs.start_rule_verdicts(jobs.request_stream(spark, landing, 1), rules, out, log_out, ckpt)])
     streamed = jobs.read_verdicts(spark, out, jobs.RULE_VERDICT_SCHEMA)
     batch = screening_queries.screen_requests_with_rules(spark, sf_small)
-    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    assert sorted(map(tuple, streamed.collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
     assert spark.read.option("recursiveFileLookup", "true").parquet(log_out).count() == batch.count()
 
     lines = read_table(spark, sf_small, "proxy_log_lines")
@@ -88,8 +88,8 @@ def test_rule_and_log_streams_equal_batch(spark, sf_small, tmp_path):
     from gatesift.plans import log_queries
 
     typed = jobs.read_verdicts(spark, t_out, jobs.LOG_SCHEMA)
-    assert typed.exceptAll(log_queries.parse_proxy_log(spark, sf_small)).count() == 0
-    assert typed.count() == log_queries.parse_proxy_log(spark, sf_small).count()
+    expected = log_queries.parse_proxy_log(spark, sf_small)
+    assert sorted(map(tuple, typed.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
     totals = str(tmp_path / "totals")
     jobs.wait_all([jobs.start_traffic_totals(jobs.log_line_stream(spark, log_landing, 1), totals, str(tmp_path / "ck3"))])
     assert tuple(jobs.read_latest(spark, totals, jobs.TOTALS_SCHEMA).first()) == tuple(
