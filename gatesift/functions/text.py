@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 # Written as a Java regex character class (RE2 accepts the same text).
 WS = r"[\x09-\x0D\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
+# The same set as plain characters, for btrim.
+WS_CHARS = "".join(map(chr, [*range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+                             0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
+
 BOM = "\ufeff"
 
 # Texts that pandas' CSV reader turns into a missing value by default.
@@ -30,8 +34,11 @@ def col_of(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove whitespace (the ``WS`` set) from both ends, like ``str.strip()``."""
-    return F.regexp_replace(col_of(c), rf"\A{WS}+|{WS}+\z", "")
+    """Remove whitespace (the ``WS`` set) from both ends, like ``str.strip()``.
+
+    ``btrim`` with the character set: no regex, one pass from each end.
+    """
+    return F.btrim(col_of(c), F.lit(WS_CHARS))
 
 
 def is_blank(c: Column | str) -> Column:

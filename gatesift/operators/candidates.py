@@ -76,16 +76,25 @@ def python_json_spacing(text: Column) -> Column:
     return F.regexp_replace(F.replace(marked, F.lit('"\u0001'), F.lit('"')), "([,:])\u0001", "$1 ")
 
 
-def json_values(body: Column) -> Column:
+def json_parts(body: Column) -> dict[str, Column]:
+    """Parsed pieces of a JSON body, computed once: entries as text, entries as variants, trimmed text."""
+    return {
+        "_json_text": F.map_entries(F.from_json(body, "map<string,string>")),
+        "_json_variant": F.map_entries(F.from_json(body, "map<string,variant>")),
+        "_json_trimmed": strip_ws(body),
+    }
+
+
+def json_values(body: Column, parts: dict[str, Column] | None = None) -> Column:
     """Candidates of a JSON body: top-level object values in key order, or a whole array.
 
     A repeated key keeps its first position and its last value.  A
     non-blank string value is taken as it is; any other value becomes JSON
-    text.  Other or malformed bodies give nothing.
+    text.  Other or malformed bodies give nothing.  ``parts`` may hold the
+    columns of ``json_parts`` computed in an earlier projection.
     """
-    trimmed = strip_ws(body)
-    strings = F.map_entries(F.from_json(body, "map<string,string>"))
-    variants = F.map_entries(F.from_json(body, "map<string,variant>"))
+    p = parts or json_parts(body)
+    strings, variants, trimmed = p["_json_text"], p["_json_variant"], p["_json_trimmed"]
     is_object = trimmed.startswith("{") & trimmed.endswith("}") & strings.isNotNull()
 
     def object_values(entries: Column) -> Column:
@@ -125,12 +134,12 @@ def _tagged(location: str, values: Column) -> Column:
     return F.transform(values, lambda v: F.struct(F.lit(location).alias("location"), v.alias("payload")))
 
 
-def candidate_list(fields: DataFrame, body: Column) -> Column:
+def candidate_list(fields: DataFrame, body: Column, parts: dict[str, Column] | None = None) -> Column:
     """``array<struct<location, payload>>``: stripped, non-empty, first occurrence only."""
     mt = F.col("media_type")
     last_segment = F.substring_index(F.col("path_text"), "/", -1)
     path = F.when(F.col("path_text").isNull(), F.array().cast("array<string>")).otherwise(F.array(last_segment))
-    json = F.when(mt == JSON_TYPE, json_values(body)).otherwise(F.array().cast("array<string>"))
+    json = F.when(mt == JSON_TYPE, json_values(body, parts)).otherwise(F.array().cast("array<string>"))
     raw_body = F.when((mt.isNull() | (mt != FORM_TYPE)) & F.col("body_text").isNotNull(), F.array(F.col("body_text"))).otherwise(
         F.array().cast("array<string>")
     )
@@ -159,7 +168,11 @@ def with_candidates(requests: DataFrame) -> DataFrame:
     by request_id after deduplication).
     """
     staged = decode_request_fields(requests, carry=[c for c in requests.columns if c != "request_id"])
-    return staged.select(*requests.columns, candidate_list(staged, F.col("body")).alias("candidates"))
+    is_json = F.col("media_type") == JSON_TYPE
+    # JSON bodies are parsed once here; the candidate list below reads these columns.
+    parsed = staged.select("*", *[F.when(is_json, c).alias(name) for name, c in json_parts(F.col("body")).items()])
+    parts = {name: F.col(name) for name in json_parts(F.col("body"))}
+    return parsed.select(*requests.columns, candidate_list(parsed, F.col("body"), parts).alias("candidates"))
 
 
 def explode_candidates(with_cands: DataFrame, keep: list[str] | None = None) -> DataFrame:
