@@ -96,3 +96,11 @@ def run_legacy_corpus_job(spark: SparkSession, root: str, out_dir: str, seed: in
 
 def corpus_row_count(df: DataFrame) -> int:
     return df.agg(F.count(F.lit(1))).first()[0]
+
+
+# DuckDB statement over the tables (as views of the same names) stating what the query returns.
+NORMALIZE_PAYLOADS = """
+SELECT sample_id, p AS payload FROM (
+  SELECT sample_id, replace(replace(replace(coalesce(payload, ''), chr(65279), ''), chr(13), ' '), chr(10), ' ') AS p
+  FROM labelled_samples) WHERE p <> ''
+"""

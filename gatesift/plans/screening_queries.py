@@ -189,3 +189,10 @@ def run_rule_proxy_job(spark: SparkSession, root: str, out_dir: str) -> dict[str
     verdicts.write.mode("overwrite").parquet(f"{out_dir}/rule_verdicts")
     rule_matching.log_lines(verdicts).select("line").write.mode("overwrite").text(f"{out_dir}/proxy_log")
     return {"requests": verdicts.count(), "blocked": verdicts.filter(F.col("action") == "BLOCKED").count()}
+
+
+# DuckDB statement over the tables (as views of the same names) stating what the query returns.
+DEDUPE_REDELIVERED_REQUESTS = """
+SELECT DISTINCT request_id, ts, received_at, src_ip, method, host, path, query_string, content_type, body,
+  user_agent, cookie FROM http_requests
+"""

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from gatesift.operators import evaluation, features, naive_bayes, training_data
 from gatesift.plans.detector_data import detector_data
 from gatesift.sources.tables import read_table
+from gatesift.functions.labels import DECIMAL_NUMBER
+from gatesift.functions.text import WS
 
 
 def coerce_binary_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -76,3 +78,34 @@ def naive_bayes_holdout_report(spark: SparkSession, root: str) -> DataFrame:
     scored = naive_bayes.score_rows(model, test_rows, counts.filter(F.col("split") == "test"), ["sample_id"])
     pred = scored.join(test_rows.select("sample_id", "label"), "sample_id")
     return evaluation.class_report(pred)
+
+
+# DuckDB statements over the tables (as views of the same names) stating what some queries return.
+
+# DuckDB spelling of the whitespace strip and the lenient label, for the statements below.
+_STRIP = f"'^{WS}+|{WS}+$'"
+_LABEL = (
+    f"CASE WHEN regexp_full_match(t, '{DECIMAL_NUMBER[1:-1]}') THEN CAST(trunc(CAST(t AS DOUBLE)) AS INTEGER) "
+    "WHEN t <> '' THEN 1 ELSE 0 END"
+)
+
+COERCE_BINARY_LABELS = f"""
+SELECT sample_id, {_LABEL} AS label
+FROM (SELECT sample_id, regexp_replace(coalesce(is_malicious, ''), {_STRIP}, '', 'g') AS t FROM labelled_samples)
+"""
+
+TRAINING_ROWS_SQL = f"""
+WITH s AS (
+  SELECT sample_id, regexp_replace(coalesce(payload, ''), {_STRIP}, '', 'g') AS payload, {_LABEL} AS label
+  FROM (SELECT *, regexp_replace(coalesce(is_malicious, ''), {_STRIP}, '', 'g') AS t FROM labelled_samples)
+), f AS (
+  SELECT sample_id, payload, label, row_number() OVER (PARTITION BY payload ORDER BY sample_id) AS rn
+  FROM s WHERE payload <> ''
+)
+SELECT sample_id, payload, label FROM f WHERE rn = 1 AND label IN (0, 1)
+"""
+
+CLASS_BALANCE = f"""
+WITH r AS ({TRAINING_ROWS_SQL})
+SELECT label, count(*) AS n, count(*) / sum(count(*)) OVER () AS share FROM r GROUP BY label
+"""

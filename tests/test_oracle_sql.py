@@ -3,12 +3,21 @@ import os
 import duckdb
 import pytest
 
-from gatesift.plans import log_queries, screening_queries, training_queries
-from gatesift.plans.reference_sql import QUERIES
+from gatesift.plans import corpus_queries, log_queries, screening_queries, training_queries
+
+# Each query next to the DuckDB statement that states what it returns.
+QUERIES = {
+    "coerce_binary_labels": training_queries.COERCE_BINARY_LABELS,
+    "training_rows_sql": training_queries.TRAINING_ROWS_SQL,
+    "class_balance": training_queries.CLASS_BALANCE,
+    "normalize_payloads": corpus_queries.NORMALIZE_PAYLOADS,
+    "pending_models": log_queries.PENDING_MODELS,
+    "read_model_ledger": log_queries.READ_MODEL_LEDGER,
+    "best_model_of_ledger": log_queries.BEST_MODEL_OF_LEDGER,
+    "dedupe_redelivered_requests": screening_queries.DEDUPE_REDELIVERED_REQUESTS,
+}
 
 def _normalize(spark, root):
-    from gatesift.plans import corpus_queries
-
     return corpus_queries.normalize_payloads(spark, root)
 
 

@@ -28,13 +28,13 @@ def test_strip_and_tokens_match_python(spark, values):
 def test_ngram_term_counts_match_python(spark):
     values = ["a b a b a", "UNION select  union SELECT", "x", "1=1-- or 1=1--", "ΟΔΟΣ σ"]
 
-    def reference(v):
+    def expected_terms(v):
         toks = v.lower().split()
         terms = [" ".join(toks[i:i + n]) for n in (1, 2, 3) for i in range(len(toks) - n + 1)]
         return sorted(Counter(terms).items())
 
     got = one_column(spark, values, lambda c: T.term_counts(T.ngram_terms(T.tokenize(c))))
-    assert [sorted((r.term, r.tf) for r in row) for row in got] == [reference(v) for v in values]
+    assert [sorted((r.term, r.tf) for r in row) for row in got] == [expected_terms(v) for v in values]
 
 
 def test_percent_decode_matches_unquote(spark):
