@@ -69,16 +69,14 @@ def start_request_verdicts(stream: DataFrame, detectors: list[detection.Detector
                            available_now: bool = True) -> StreamingQuery:
     """Detector verdicts per arriving request, written per batch to ``out``.
 
-    Detectors are loaded once (their weight tables are fixed).  Each batch
-    also drops request_ids that earlier batches already wrote, so a copy
-    arriving after its original left the state is still not written twice.
+    Detectors are loaded once (their weight tables are fixed).  Request ids
+    already written are dropped by the checkpointed deduplication state; a
+    copy older than the watermark is dropped as late data, so no batch has
+    to read the verdicts written before it.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        done = sinks.read_batches(spark, out, VERDICT_SCHEMA, before=batch_id).select("request_id")
-        fresh = batch.dropDuplicates(["request_id"]).join(done, "request_id", "left_anti")
-        requests = with_candidates(fresh)
+        requests = with_candidates(batch)
         scores = detection.score_candidates(detection.candidate_terms(explode_candidates(requests)), detectors)
         verdicts = detection.request_verdicts(requests, scores).drop("location")
         sinks.write_batch(verdicts, out, batch_id)
@@ -91,10 +89,7 @@ def start_rule_verdicts(stream: DataFrame, rules: list[Rule], out: str, log_out:
     """Rule-proxy verdicts per arriving request; the verdict table and the proxy log are both sinks."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        done = sinks.read_batches(spark, out, RULE_VERDICT_SCHEMA, before=batch_id).select("request_id")
-        fresh = batch.dropDuplicates(["request_id"]).join(done, "request_id", "left_anti")
-        verdicts = rule_matching.rule_verdicts_by_row(fresh, rules).persist()
+        verdicts = rule_matching.rule_verdicts_by_row(batch, rules).persist()
         sinks.write_batch(verdicts, out, batch_id)
         sinks.write_batch(rule_matching.log_lines(verdicts), log_out, batch_id)
         verdicts.unpersist()
