@@ -104,3 +104,17 @@ SELECT sample_id, p AS payload FROM (
   SELECT sample_id, replace(replace(replace(coalesce(payload, ''), chr(65279), ''), chr(13), ' '), chr(10), ' ') AS p
   FROM labelled_samples) WHERE p <> ''
 """
+
+SOURCE_LINE_VALIDATION = """
+WITH per AS (
+  SELECT source_name, count(*) AS lines,
+    count(*) FILTER (WHERE try(decode(line)) IS NULL) AS invalid_utf8,
+    count(*) FILTER (WHERE regexp_matches(hex(line), '^(?:..)*?EFBBBF')) AS bom,
+    count(*) FILTER (WHERE ends_with(hex(line), '0D')) AS crlf,
+    count(*) FILTER (WHERE octet_length(line) = 0) AS empty
+  FROM source_lines GROUP BY source_name)
+SELECT coalesce(p.source_name, s.source_name) AS source_name, s.source_name IS NOT NULL AS listed,
+  coalesce(lines, 0) AS lines, coalesce(invalid_utf8, 0) AS invalid_utf8, coalesce(bom, 0) AS bom,
+  coalesce(crlf, 0) AS crlf, coalesce(empty, 0) AS empty
+FROM per p FULL JOIN (SELECT DISTINCT source_name FROM payload_sources) s ON p.source_name = s.source_name
+"""

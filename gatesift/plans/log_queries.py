@@ -94,3 +94,16 @@ WITH l AS ({READ_MODEL_LEDGER}), ok AS (
   FROM l WHERE accuracy IS NOT NULL AND (target <> 'XSS' OR model_file IS NOT NULL))
 SELECT target, entry_id, model, accuracy, model_file FROM ok WHERE rn = 1
 """
+
+TRAFFIC_TOTALS = f"""
+WITH parsed AS (
+  SELECT CASE
+    WHEN json_valid(line) AND json_type(line) = 'OBJECT' AND json_extract_string(line, '$.action') IS NOT NULL
+      THEN upper(json_extract_string(line, '$.action'))
+    WHEN regexp_full_match(line, 'ALLOWED: [^ ]+ .*', 's') THEN 'ALLOWED'
+  END AS action
+  FROM proxy_log_lines)
+SELECT count(*) AS total, count(*) FILTER (WHERE action = 'BLOCKED') AS blocked,
+  CASE WHEN count(*) > 0 THEN 100.0 * count(*) FILTER (WHERE action = 'BLOCKED') / count(*) END AS attack_pct
+FROM parsed WHERE action IS NOT NULL
+"""

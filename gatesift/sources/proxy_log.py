@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatesift.functions.text import strip_ws
+
 LOG_COLUMNS = ["line_id", "log_file", "ts", "src_ip", "path", "payload", "matched_rule", "action"]
 RECORD_SCHEMA = "timestamp string, src_ip string, path string, payload string, matched_rule string, action string"
 TEXT_LINE = r"(?s)^ALLOWED: ([^ ]+) (.*)$"
@@ -19,10 +21,19 @@ def iso_to_utc(text: Column) -> Column:
     return F.when(t.rlike(ISO_TIME), F.try_to_timestamp(F.replace(with_offset, F.lit(" "), F.lit("T"))))
 
 
+# Strict JSON: no single quotes, no NaN or Infinity.
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Adds ``form`` ('json', 'text' or null) and the parsed record to each raw line."""
-    rec = F.from_json(F.col("line"), RECORD_SCHEMA)
-    looks_json = F.ltrim(F.col("line")).startswith("{")
+    """Adds ``form`` ('json', 'text' or null) and the parsed record to each raw line.
+
+    A JSON record is a whole line holding one object (whitespace around it
+    allowed) with an ``action``; text after the object makes it no record.
+    """
+    rec = F.from_json(F.col("line"), RECORD_SCHEMA, JSON_OPTIONS)
+    trimmed = strip_ws(F.col("line"))
+    looks_json = trimmed.startswith("{") & trimmed.endswith("}")
     is_json = looks_json & rec.isNotNull() & rec["action"].isNotNull()
     is_text = F.col("line").rlike(TEXT_LINE)
     return lines.select(
@@ -52,7 +63,7 @@ def quarantine(lines: DataFrame) -> DataFrame:
     c = classify_lines(lines).filter(F.col("form").isNull())
     reason = (
         F.when(F.trim("line") == "", F.lit("blank"))
-        .when(F.ltrim("line").startswith("{"), F.lit("malformed or incomplete JSON record"))
+        .when(strip_ws(F.col("line")).startswith("{"), F.lit("malformed or incomplete JSON record"))
         .otherwise(F.lit("free text"))
     )
     return c.select("line_id", "log_file", "line", reason.alias("reason"))

@@ -11,6 +11,8 @@ QUERIES = {
     "training_rows_sql": training_queries.TRAINING_ROWS_SQL,
     "class_balance": training_queries.CLASS_BALANCE,
     "normalize_payloads": corpus_queries.NORMALIZE_PAYLOADS,
+    "source_line_validation": corpus_queries.SOURCE_LINE_VALIDATION,
+    "traffic_totals": log_queries.TRAFFIC_TOTALS,
     "pending_models": log_queries.PENDING_MODELS,
     "read_model_ledger": log_queries.READ_MODEL_LEDGER,
     "best_model_of_ledger": log_queries.BEST_MODEL_OF_LEDGER,
@@ -27,6 +29,8 @@ QUERY_FUNCTIONS = {
     "class_balance": training_queries.class_balance,
     "normalize_payloads": _normalize,
     "pending_models": log_queries.pending_models,
+    "source_line_validation": corpus_queries.source_line_validation,
+    "traffic_totals": log_queries.traffic_totals,
     "read_model_ledger": log_queries.read_model_ledger,
     "best_model_of_ledger": log_queries.best_model_of_ledger,
     "dedupe_redelivered_requests": screening_queries.dedupe_redelivered_requests,
