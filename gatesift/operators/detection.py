@@ -30,8 +30,14 @@ class Detector:
 
 
 def dedupe_requests(requests: DataFrame) -> DataFrame:
-    """One row per request_id; redelivered copies are identical, so any copy is kept."""
-    return requests.dropDuplicates(["request_id"])
+    """One row per request_id; redelivered copies are identical, so any copy is kept.
+
+    ``min(struct(...))`` per request_id: a hash aggregate that combines
+    copies map-side and leaves the rows hash-partitioned by request_id.
+    """
+    rest = [c for c in requests.columns if c != "request_id"]
+    kept = requests.groupBy("request_id").agg(F.min(F.struct(*rest)).alias("_row"))
+    return kept.select("request_id", *[F.col(f"_row.{c}").alias(c) for c in rest])
 
 
 def candidate_terms(candidates: DataFrame) -> DataFrame:

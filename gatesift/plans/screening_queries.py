@@ -23,6 +23,8 @@ from gatesift.sources.rules import active_rule_list, load_waf_rules as load_rule
 from gatesift.sources.tables import read_table
 
 DETECTORS = ("SQLInjection", "XSS")
+# The request columns screening reads; the scan prunes the rest.
+SCREENED_COLUMNS = ("request_id", "ts", "src_ip", "path", "query_string", "content_type", "body")
 
 
 @dataclass
@@ -42,7 +44,8 @@ def traffic(spark: SparkSession, root: str) -> Traffic:
         # Deduplication hash-partitions by request_id; everything after it is
         # projections, explodes, broadcast joins and aggregates on request_id,
         # so the verdict plan reuses that one shuffle.
-        requests = with_candidates(detection.dedupe_requests(read_table(spark, root, "http_requests")))
+        raw = read_table(spark, root, "http_requests").select(*SCREENED_COLUMNS)
+        requests = with_candidates(detection.dedupe_requests(raw))
         candidates = explode_candidates(requests)
         terms = detection.candidate_terms(candidates)
         _TRAFFIC[key] = Traffic(requests, candidates, terms)
