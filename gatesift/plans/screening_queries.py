@@ -76,6 +76,16 @@ def dedupe_redelivered_requests(spark: SparkSession, root: str) -> DataFrame:
     return detection.dedupe_requests(read_table(spark, root, "http_requests"))
 
 
+def run_dedupe_job(spark: SparkSession, root: str, out_dir: str) -> dict[str, int]:
+    """Write one row per request to ``out_dir/requests`` and report the redelivered copies dropped."""
+    raw = read_table(spark, root, "http_requests")
+    kept = cut_lineage(detection.dedupe_requests(raw))
+    kept.write.mode("overwrite").parquet(f"{out_dir}/requests")
+    rows, requests = raw.count(), kept.count()
+    print(f"{rows - requests} redelivered copies dropped; {requests} requests kept")
+    return {"rows": rows, "requests": requests, "redelivered": rows - requests}
+
+
 def decode_request_fields(spark: SparkSession, root: str) -> DataFrame:
     return decode_fields(traffic(spark, root).requests)
 

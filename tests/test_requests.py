@@ -88,3 +88,12 @@ def test_one_verdict_per_request_at_scale(spark, sf_mid):
     v = screening_queries.screen_requests_with_detectors(spark, sf_mid)
     n_requests = spark.read.parquet(f"{sf_mid}/http_requests.parquet").select("request_id").distinct().count()
     assert v.count() == n_requests == v.select("request_id").distinct().count()
+
+
+def test_dedupe_job_reports_copies(spark, sf_small, tmp_path):
+    from gatesift.plans import screening_queries
+
+    report = screening_queries.run_dedupe_job(spark, sf_small, str(tmp_path))
+    raw = spark.read.parquet(f"{sf_small}/http_requests.parquet")
+    assert report["rows"] == raw.count() and report["requests"] == raw.select("request_id").distinct().count()
+    assert spark.read.parquet(str(tmp_path / "requests")).count() == report["requests"]
