@@ -49,3 +49,23 @@ def test_feature_space_caps_by_document_frequency(separable):
     _, _, vocab, _, _ = separable
     space = learners.feature_space(vocab, 10)
     assert len(space.terms) == 10 and space.capped and space.terms == sorted(space.terms)
+
+
+def test_logistic_regression_reaches_the_c1_optimum(spark, separable):
+    import numpy as np
+    from pyspark.ml.functions import vector_to_array
+
+    df, _, vocab, _, _ = separable
+    space = learners.feature_space(vocab, 100_000)
+    rows = space.vectorize(df)
+    fit = learners.fit_logistic(rows, space)
+    model = fit.stages[0]
+    w, b = model.coefficients.toArray(), model.intercept
+    data = rows.select(vector_to_array("features").alias("x"), "label").collect()
+    x = np.array([r.x for r in data])
+    y = np.array([r.label for r in data], dtype=float)
+    p = 1 / (1 + np.exp(-(x @ w + b)))
+    # Gradient of 0.5 |w|^2 + sum(log-loss) in w, and of sum(log-loss) in b (unpenalised).
+    grad_w = w + x.T @ (p - y)
+    grad_b = np.sum(p - y)
+    assert np.abs(grad_w).max() < 1e-3 and abs(grad_b) < 1e-3
