@@ -44,7 +44,9 @@ def traffic(spark: SparkSession, root: str) -> Traffic:
         # Deduplication hash-partitions by request_id; everything after it is
         # projections, explodes, broadcast joins and aggregates on request_id,
         # so the verdict plan reuses that one shuffle.
-        raw = read_table(spark, root, "http_requests").select(*SCREENED_COLUMNS)
+        # request_id is never null; saying so keeps both branches of the
+        # verdict plan identical, so the deduplication shuffle is reused.
+        raw = read_table(spark, root, "http_requests").select(*SCREENED_COLUMNS).filter(F.col("request_id").isNotNull())
         requests = with_candidates(detection.dedupe_requests(raw))
         candidates = explode_candidates(requests)
         terms = detection.candidate_terms(candidates)
