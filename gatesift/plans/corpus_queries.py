@@ -8,7 +8,6 @@ deduplicated corpus as CSV and Parquet and reports row counts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gatesift.operators import corpus as ops
 from gatesift.sources import payload_files
@@ -94,10 +93,6 @@ def run_legacy_corpus_job(spark: SparkSession, root: str, out_dir: str, seed: in
     return {"loaded": sizes["loaded"], **removed, "final": sizes["final"]}
 
 
-def corpus_row_count(df: DataFrame) -> int:
-    return df.agg(F.count(F.lit(1))).first()[0]
-
-
 # DuckDB statement over the tables (as views of the same names) stating what the query returns.
 NORMALIZE_PAYLOADS = """
 SELECT sample_id, p AS payload FROM (

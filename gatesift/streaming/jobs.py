@@ -12,15 +12,12 @@ dropped by state, one arriving later is dropped as late data.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gatesift.operators import detection, rule_matching
 from gatesift.operators.candidates import explode_candidates, with_candidates
-from gatesift.operators.log_reports import traffic_totals
 from gatesift.sources import proxy_log
 from gatesift.sources.rules import Rule
 from gatesift.sources.tables import SCHEMAS
@@ -217,5 +214,3 @@ def verdict_stream(spark: SparkSession, out: str, files_per_batch: int | None =
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(out)
 
-
-Handler = Callable[[DataFrame, int], None]
