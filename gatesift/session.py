@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
-import warnings
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     The setting is read from the session.  Jobs that must cut lineage
-    (global numbering, iterative training) write there, never to a
-    machine-local temporary folder.
+    (global numbering, iterative training) write there.  On a cluster it must
+    be set; a session on one machine gets a temporary folder if it isn't.
     """
     sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
@@ -24,10 +25,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.get()
     root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not root:
-        # Unset: fall back to the session's table store, which a cluster shares.
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        root = f"{warehouse}/_checkpoints"
-        warnings.warn(f"spark.checkpoint.dir is not set; checkpointing under {root}")
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
+        root = tempfile.mkdtemp(prefix="gatesift-checkpoints-")  # one machine: any local folder is shared
     sc.setCheckpointDir(root)
     return sc._jsc.sc().getCheckpointDir().get()
 
