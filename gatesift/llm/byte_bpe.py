@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding.
 
 Natural text repeats its words, so each distinct word is encoded only once.
-Documents are dealt into blocks of about 64 MiB.  Each block sends its distinct
+Documents are dealt into blocks of about 48 MiB.  Each block sends its distinct
 words to the partitions that own them (by hash).  The owner encodes each word
 once and answers every block that asked.  A block then replaces its words,
 which never left their positions, by the ids.
@@ -21,8 +21,7 @@ import re
 import zlib
 from array import array
 from collections import defaultdict
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -40,7 +39,28 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _WHITE = "".join(map(chr, [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 _WORD = re.compile(f" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
 
-BLOCK_BYTES = 64 * 1024 * 1024
+BLOCK_BYTES = 48 * 1024 * 1024
+
+
+def _pack(values: pa.Array) -> bytes:
+    """An Arrow column as compressed bytes: word lists shrink to a third on their way."""
+    sink = pa.BufferOutputStream()
+    batch = pa.record_batch([values], ["values"])
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpack(data: bytes) -> pa.Array:
+    return pa.ipc.open_stream(data).read_next_batch().column(0)
+
+
+def _by_owner(words: Iterable[str], owners: int) -> dict[int, list[str]]:
+    """Sorted words by the partition that encodes them; asking and reading the answer rely on the same order."""
+    owned = defaultdict(list)
+    for word in words:
+        owned[zlib.crc32(word.encode()) % owners].append(word)
+    return {owner: sorted(some) for owner, some in owned.items()}
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -73,36 +93,56 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text: str = "text
         for batch in batches:
             for block, own in zip(batch.column("block").to_pylist(), batch.column("text").to_pylist()):
                 words[block].update(_WORD.findall(own))
-        for block, distinct in words.items():
-            owned = defaultdict(list)
-            for word in distinct:
-                owned[zlib.crc32(word.encode()) % blocks].append(word)
-            for owner, some in owned.items():
-                yield pa.RecordBatch.from_pydict({"owner": pa.array([owner], pa.int32()), "block": pa.array([block], pa.int32()), "words": [sorted(some)]})
+        for block in list(words):
+            for owner, some in _by_owner(words.pop(block), blocks).items():
+                row = {"owner": owner, "block": block, "words": _pack(pa.array(some))}
+                yield pa.RecordBatch.from_pylist([row], asked_schema)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=tokens.value, special_tokens={}).encode_ordinary
-        known: dict[str, list[int]] = {}
+        known: dict[str, array] = {}
         for batch in batches:
-            for block, words in zip(batch.column("block").to_pylist(), batch.column("words").to_pylist()):
+            for owner, block, words in zip(*(batch.column(c).to_pylist() for c in ("owner", "block", "words"))):
+                words = _unpack(words).to_pylist()
                 for word in words:
                     if word not in known:
-                        known[word] = encode(word)
-                ids = pa.array([[known[w] for w in words]], pa.list_(pa.list_(pa.int32())))
-                yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([words]), ids], ["block", "words", "ids"])
+                        known[word] = array("i", encode(word))
+                row = {"owner": owner, "block": block, "ids": _pack(pa.array([known[w] for w in words], pa.list_(pa.int32())))}
+                yield pa.RecordBatch.from_pylist([row], answer_schema)
 
-    asked = dealt.mapInArrow(ask, "owner int, block int, words array<string>")
-    answered = asked.repartition(blocks, "owner").mapInArrow(answer, "block int, words array<string>, ids array<array<int>>")
+    asked_schema = pa.schema([("owner", pa.int32()), ("block", pa.int32()), ("words", pa.binary())])
+    answer_schema = pa.schema([("owner", pa.int32()), ("block", pa.int32()), ("ids", pa.binary())])
+    asked = dealt.mapInArrow(ask, "owner int, block int, words binary")
+    answered = asked.repartition(blocks, "owner").mapInArrow(answer, "owner int, block int, ids binary")
 
     def replace(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        known: dict[str, list[int]] = {}
-        for words, ids in zip(answers.column("words"), answers.column("ids")):
-            known.update(zip(words.as_py(), ids.as_py()))
-        flat, ends = array("i"), [0]
+        number: dict[str, int] = defaultdict()
+        number.default_factory = number.__len__  # a new word gets the next number
+        words, ends = array("i"), [0]
         for own in texts.column("text"):
-            flat.extend(chain.from_iterable(map(known.__getitem__, _WORD.findall(own.as_py()))))
-            ends.append(len(flat))
-        ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(flat, np.int32) if flat else [], pa.int32()))
+            words.extend(map(number.__getitem__, _WORD.findall(own.as_py())))
+            ends.append(len(words))
+        number.default_factory = None
+        owned = _by_owner(number, blocks)
+        starts, lengths = np.zeros(len(number), np.int64), np.zeros(len(number), np.int64)
+        pieces, at = [np.empty(0, np.int32)], 0
+        for owner, packed in zip(answers.column("owner").to_pylist(), answers.column("ids")):
+            ids = _unpack(packed.as_py())
+            places = np.fromiter(map(number.__getitem__, owned[owner]), np.int64, len(ids))
+            offsets = ids.offsets.to_numpy()
+            starts[places], lengths[places] = offsets[:-1] + at, np.diff(offsets)
+            pieces.append(ids.values.to_numpy())
+            at += len(pieces[-1])
+        del number, owned
+        all_ids, all_words = np.concatenate(pieces), np.frombuffer(words, np.int32) if words else np.empty(0, np.int32)
+        rows = []
+        for first, last in zip(ends, ends[1:]):
+            own = all_words[first:last]
+            n = lengths[own]
+            before = np.cumsum(n) - n
+            rows.append(all_ids[np.repeat(starts[own] - before, n) + np.arange(n.sum())])
+        sizes = np.cumsum([0, *map(len, rows)])
+        ids = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.concatenate([pieces[0], *rows])))
         return texts.drop_columns(["block"]).append_column("token_ids", ids)
 
     made = ", ".join(f"{name} {kind}" for name, kind in dealt.dtypes if name != "block")
