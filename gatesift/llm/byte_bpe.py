@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding.
 
 Natural text repeats its words, so each distinct word is encoded only once.
-Documents are dealt into blocks of about 48 MiB.  Each block sends its distinct
+Documents are dealt into blocks of about 24 MiB.  Each block sends its distinct
 words to the partitions that own them (by hash).  The owner encodes each word
 once and answers every block that asked.  A block then replaces its words,
 which never left their positions, by the ids.
@@ -15,6 +15,7 @@ whole text.
 from __future__ import annotations
 
 import base64
+import json
 import math
 import os
 import re
@@ -24,7 +25,6 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
@@ -39,20 +39,41 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _WHITE = "".join(map(chr, [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 _WORD = re.compile(f" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
 
-BLOCK_BYTES = 48 * 1024 * 1024
+BLOCK_BYTES = 24 * 1024 * 1024
+#: Text that one task holds before it sends its documents on.
+_HELD_BYTES = 48 * 1024 * 1024
 
 
-def _pack(values: pa.Array) -> bytes:
-    """An Arrow column as compressed bytes: word lists shrink to a third on their way."""
+def _pack(table: pa.Table) -> bytes:
+    """A table as compressed bytes; whole columns at a time shrink far better than Spark's rows."""
     sink = pa.BufferOutputStream()
-    batch = pa.record_batch([values], ["values"])
-    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
-        stream.write_batch(batch)
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_table(table)
     return sink.getvalue().to_pybytes()
 
 
-def _unpack(data: bytes) -> pa.Array:
-    return pa.ipc.open_stream(data).read_next_batch().column(0)
+def _unpack(data: bytes) -> pa.Table:
+    return pa.ipc.open_stream(data).read_all()
+
+
+def _send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Packs the documents of each block."""
+
+    def packed(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(held).sort_by("block")
+        blocks, starts = np.unique(table.column("block").to_numpy(), return_index=True)
+        for block, start, end in zip(blocks.tolist(), starts.tolist(), [*starts.tolist()[1:], len(table)]):
+            docs = _pack(table.slice(start, end - start).drop_columns(["block"]))
+            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([docs], pa.binary())], ["block", "docs"])
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.nbytes for b in held) > _HELD_BYTES:
+            yield from packed(held)
+            held = []
+    if held:
+        yield from packed(held)
 
 
 def _by_owner(words: Iterable[str], owners: int) -> dict[int, list[str]]:
@@ -85,17 +106,19 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text: str = "text
         F.pmod(F.xxhash64(*hashable), F.lit(blocks)).cast("int").alias("block"),
         whole_text(text).alias("text"),
         *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(columns) if c != text],
-    ).repartition(blocks, "block")
+    )
+    sent = dealt.mapInArrow(_send, "block int, docs binary").repartition(2 * blocks, "block")
     tokens = spark.sparkContext.broadcast(ranks)  # the vocabulary has a fixed size
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: dict[int, set[str]] = defaultdict(set)
         for batch in batches:
-            for block, own in zip(batch.column("block").to_pylist(), batch.column("text").to_pylist()):
-                words[block].update(_WORD.findall(own))
+            for block, docs in zip(batch.column("block").to_pylist(), batch.column("docs")):
+                for own in _unpack(docs.as_py()).column("text"):
+                    words[block].update(_WORD.findall(own.as_py()))
         for block in list(words):
             for owner, some in _by_owner(words.pop(block), blocks).items():
-                row = {"owner": owner, "block": block, "words": _pack(pa.array(some))}
+                row = {"owner": owner, "block": block, "words": _pack(pa.table({"words": some}))}
                 yield pa.RecordBatch.from_pylist([row], asked_schema)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,19 +126,21 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text: str = "text
         known: dict[str, array] = {}
         for batch in batches:
             for owner, block, words in zip(*(batch.column(c).to_pylist() for c in ("owner", "block", "words"))):
-                words = _unpack(words).to_pylist()
+                words = _unpack(words).column(0).to_pylist()
                 for word in words:
                     if word not in known:
                         known[word] = array("i", encode(word))
-                row = {"owner": owner, "block": block, "ids": _pack(pa.array([known[w] for w in words], pa.list_(pa.int32())))}
+                ids = pa.array([known[w] for w in words], pa.list_(pa.int32()))
+                row = {"owner": owner, "block": block, "ids": _pack(pa.table({"ids": ids}))}
                 yield pa.RecordBatch.from_pylist([row], answer_schema)
 
     asked_schema = pa.schema([("owner", pa.int32()), ("block", pa.int32()), ("words", pa.binary())])
     answer_schema = pa.schema([("owner", pa.int32()), ("block", pa.int32()), ("ids", pa.binary())])
-    asked = dealt.mapInArrow(ask, "owner int, block int, words binary")
+    asked = sent.mapInArrow(ask, "owner int, block int, words binary")
     answered = asked.repartition(blocks, "owner").mapInArrow(answer, "owner int, block int, ids binary")
 
-    def replace(texts: pa.Table, answers: pa.Table) -> pa.Table:
+    def replace(packed: pa.Table, answers: pa.Table) -> pa.Table:
+        texts = pa.concat_tables([_unpack(docs.as_py()) for docs in packed.column("docs")])
         number: dict[str, int] = defaultdict()
         number.default_factory = number.__len__  # a new word gets the next number
         words, ends = array("i"), [0]
@@ -126,8 +151,8 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text: str = "text
         owned = _by_owner(number, blocks)
         starts, lengths = np.zeros(len(number), np.int64), np.zeros(len(number), np.int64)
         pieces, at = [np.empty(0, np.int32)], 0
-        for owner, packed in zip(answers.column("owner").to_pylist(), answers.column("ids")):
-            ids = _unpack(packed.as_py())
+        for owner, ids in zip(answers.column("owner").to_pylist(), answers.column("ids")):
+            ids = _unpack(ids.as_py()).column(0).combine_chunks()
             places = np.fromiter(map(number.__getitem__, owned[owner]), np.int64, len(ids))
             offsets = ids.offsets.to_numpy()
             starts[places], lengths[places] = offsets[:-1] + at, np.diff(offsets)
@@ -143,24 +168,27 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text: str = "text
             rows.append(all_ids[np.repeat(starts[own] - before, n) + np.arange(n.sum())])
         sizes = np.cumsum([0, *map(len, rows)])
         ids = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.concatenate([pieces[0], *rows])))
-        return texts.drop_columns(["block"]).append_column("token_ids", ids)
+        return texts.append_column("token_ids", ids)
 
     made = ", ".join(f"{name} {kind}" for name, kind in dealt.dtypes if name != "block")
-    encoded = dealt.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(replace, f"{made}, token_ids array<int>")
+    encoded = sent.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(replace, f"{made}, token_ids array<int>")
     return encoded.select(
         *[F.col("text" if c == text else f"c{i}").alias(c) for i, c in enumerate(columns)], "token_ids"
     )
 
 
 def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Adds ``decoded``, the bytes that ``token_ids`` stand for: a look-up in the table of token bytes."""
-    table = encoded.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
-
-    @F.pandas_udf("binary")
-    def join_bytes(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda own: b"".join(map(table.value.__getitem__, own.tolist())))
+    """Adds ``decoded``, the bytes that ``token_ids`` stand for: a look-up in the table of token bytes.
 
-    return encoded.withColumn("decoded", join_bytes("token_ids"))
+    The table has a fixed size, so it is part of the expression and no Python
+    runs beside the encoder.  An unknown id stands for nothing.
+    """
+    table = [""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        table[rank] = token.hex()
+    tokens = F.from_json(F.lit(json.dumps(table)), "array<string>")
+    pieces = F.transform("token_ids", lambda number: F.get(tokens, number))
+    return encoded.withColumn("decoded", F.unhex(F.array_join(pieces, "")))
 
 
 def token_digests(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
