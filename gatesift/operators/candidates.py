@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatesift.functions.strict_json import STRICT, is_json_value
 from gatesift.functions.text import bind, form_decode, is_blank, percent_decode, strip_ws
 
 FORM_TYPE = "application/x-www-form-urlencoded"
@@ -77,11 +78,12 @@ def python_json_spacing(text: Column) -> Column:
 
 
 def json_parts(body: Column) -> dict[str, Column]:
-    """Parsed pieces of a JSON body, computed once: entries as text, entries as variants, trimmed text."""
+    """Parsed pieces of a JSON body, computed once: entries as text, entries as variants,
+    trimmed text (null unless the body is exactly one JSON value)."""
     return {
-        "_json_text": F.map_entries(F.from_json(body, "map<string,string>")),
-        "_json_variant": F.map_entries(F.from_json(body, "map<string,variant>")),
-        "_json_trimmed": strip_ws(body),
+        "_json_text": F.map_entries(F.from_json(body, "map<string,string>", STRICT)),
+        "_json_variant": F.map_entries(F.from_json(body, "map<string,variant>", STRICT)),
+        "_json_trimmed": F.when(is_json_value(body), strip_ws(body)),
     }
 
 
@@ -95,7 +97,7 @@ def json_values(body: Column, parts: dict[str, Column] | None = None) -> Column:
     """
     p = parts or json_parts(body)
     strings, variants, trimmed = p["_json_text"], p["_json_variant"], p["_json_trimmed"]
-    is_object = trimmed.startswith("{") & trimmed.endswith("}") & strings.isNotNull()
+    is_object = trimmed.startswith("{") & strings.isNotNull()
 
     def object_values(entries: Column) -> Column:
         def with_keys(keys: Column) -> Column:
@@ -106,12 +108,14 @@ def json_values(body: Column, parts: dict[str, Column] | None = None) -> Column:
                 last = (n + 1 - F.array_position(F.reverse(keys), F.element_at(keys, i))).cast("int")
                 e = F.element_at(entries, last)
                 raw = e["s"]["value"]
+                # Repeated keys in a nested object leave all variants null; then only the text tells the type.
                 kind = F.schema_of_variant(e["v"]["value"])
-                as_string = kind == "STRING"
+                as_string = F.coalesce(kind == "STRING", ~raw.rlike(r"^[\[{]"))
+                quoted = F.regexp_extract(F.to_json(F.struct(raw.alias("v"))), r'(?s)^\{"v":(.*)\}$', 1)
                 return (
-                    F.when(as_string & ~is_blank(raw), raw)
-                    .when(as_string, F.to_json(e["v"]["value"]))
-                    .when(raw.isNull(), F.lit("null"))
+                    F.when(raw.isNull(), F.lit("null"))
+                    .when(as_string & is_blank(raw), quoted)
+                    .when(as_string, raw)
                     .otherwise(python_json_spacing(raw))
                 )
 
@@ -121,7 +125,7 @@ def json_values(body: Column, parts: dict[str, Column] | None = None) -> Column:
 
     zipped = F.arrays_zip(strings.alias("s"), F.coalesce(variants, F.array_repeat(F.lit(None), F.size(strings))).alias("v"))
     array_text = F.from_json(F.concat(F.lit('{"v":'), body, F.lit("}")), "map<string,string>")["v"]
-    is_array = trimmed.startswith("[") & F.startswith(F.schema_of_variant(F.try_parse_json(body)), F.lit("ARRAY"))
+    is_array = trimmed.startswith("[")
     empty = F.array().cast("array<string>")
     return (
         F.when(is_object, F.when(F.size(strings) > 0, object_values(zipped)).otherwise(empty))

@@ -155,13 +155,10 @@ def unscored_counts(candidates: DataFrame, scores: DataFrame, detectors: list[st
 def ingest_validation(requests: DataFrame, late_after_seconds: int = 7200) -> DataFrame:
     """Rows, distinct requests, redelivered copies, late arrivals, null addresses, malformed JSON bodies."""
     from gatesift.operators.candidates import JSON_TYPE, media_type
-    from gatesift.functions.text import strip_ws
+    from gatesift.functions.strict_json import is_json_value
 
     body = F.col("body")
-    t = strip_ws(body)
-    dup_key_object = t.startswith("{") & t.endswith("}") & F.from_json(body, "map<string,string>").isNotNull()
-    well_formed = F.try_parse_json(body).isNotNull() | dup_key_object
-    bad_json = (media_type(F.col("content_type")) == JSON_TYPE) & (body.isNull() | ~well_formed)
+    bad_json = (media_type(F.col("content_type")) == JSON_TYPE) & ~is_json_value(body)
     late = (F.unix_micros("received_at") - F.unix_micros("ts")) > late_after_seconds * 1_000_000
     per_request = requests.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("copies"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatesift.functions.strict_json import STRICT, is_json_value
 from gatesift.functions.text import strip_ws
 
 LOG_COLUMNS = ["line_id", "log_file", "ts", "src_ip", "path", "payload", "matched_rule", "action"]
@@ -21,19 +22,15 @@ def iso_to_utc(text: Column) -> Column:
     return F.when(t.rlike(ISO_TIME), F.try_to_timestamp(F.replace(with_offset, F.lit(" "), F.lit("T"))))
 
 
-# Strict JSON: no single quotes, no NaN or Infinity.
-JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Adds ``form`` ('json', 'text' or null) and the parsed record to each raw line.
 
     A JSON record is a whole line holding one object (whitespace around it
     allowed) with an ``action``; text after the object makes it no record.
     """
-    rec = F.from_json(F.col("line"), RECORD_SCHEMA, JSON_OPTIONS)
+    rec = F.from_json(F.col("line"), RECORD_SCHEMA, STRICT)
     trimmed = strip_ws(F.col("line"))
-    looks_json = trimmed.startswith("{") & trimmed.endswith("}")
+    looks_json = trimmed.startswith("{") & is_json_value(F.col("line"))
     is_json = looks_json & rec.isNotNull() & rec["action"].isNotNull()
     is_text = F.col("line").rlike(TEXT_LINE)
     return lines.select(
