@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,15 +27,15 @@ def _truncate_to_int(d: Column) -> Column:
     )
 
 
+def _whole_number(text: Column) -> Column:
+    """A decimal number without its fraction; null for other text."""
+    return F.when(text.rlike(DECIMAL_NUMBER), _truncate_to_int(text.cast("double")))
+
+
 def lenient_label(c: Column | str) -> Column:
     """A number is truncated toward zero; other non-blank text is 1; blank is 0."""
     t = strip_ws(F.coalesce(col_of(c), F.lit("")))
-    return (
-        F.when(t.rlike(DECIMAL_NUMBER), _truncate_to_int(t.cast("double")))
-        .when(t != "", F.lit(1))
-        .otherwise(F.lit(0))
-        .cast("int")
-    )
+    return F.coalesce(_whole_number(t), F.when(t != "", F.lit(1)), F.lit(0)).cast("int")
 
 
 def integer_or_zero(c: Column | str) -> Column:
@@ -42,37 +44,35 @@ def integer_or_zero(c: Column | str) -> Column:
     return F.when(t.rlike(DECIMAL_INTEGER), F.coalesce(t.try_cast("int"), F.lit(0))).otherwise(F.lit(0)).cast("int")
 
 
-# Column names tried, in order, for an attack-specific flag, then generic names.
-FLAG_COLUMNS = ("is_{a}", "is_{a}_malicious", "is_{a}malicious")
-GENERIC_COLUMNS = ("attack_type", "type", "label", "attack", "attackname", "is_malicious", "malicious")
+#: Where a table may keep its labels, most specific first; {attack} is the attack's name.
+LABEL_COLUMNS = (
+    "is_{attack}", "is_{attack}_malicious", "is_{attack}malicious",
+    "attack_type", "type", "label", "attack", "attackname", "is_malicious", "malicious",
+)
+
+
+def find_column(df: DataFrame, names: Iterable[str]) -> str:
+    """The column of ``df`` that has the first of ``names`` to be found there, ignoring case."""
+    present = {column.lower(): column for column in df.columns}
+    wanted = [name.lower() for name in names]
+    found = [present[name] for name in wanted if name in present]
+    if not found:
+        raise ValueError(f"none of the columns {', '.join(wanted)} in {', '.join(df.columns)}")
+    return found[0]
 
 
 def attack_label(df: DataFrame, attack: str = "xss") -> Column:
-    """A 0/1 label column for one attack, from whichever label column ``df`` has.
-
-    The first present column among the attack's flag names, then the generic
-    names (compared ignoring case), is used.  A text column is 1 where it
-    contains the attack name ignoring case.  For a generic column that test
-    is used only when at least one row passes it; otherwise the column is
-    read as an integer (0 when not a number).  That decision is one global
-    ``bool_or``, computed before the labels.
+    """A 0/1 label for one attack, read from the label column that ``df`` has.
+
+    Where the column names attacks, rows that mention this one are 1.  A
+    column in which no row mentions it holds numbers, and text that isn't a
+    number is 0.  Which of the two it is, Spark finds with a scalar subquery
+    of the same plan.
     """
-    a = attack.lower()
-    by_lower = {c.lower(): c for c in df.columns}
-    types = dict(df.dtypes)
-    for name in [f.format(a=a) for f in FLAG_COLUMNS]:
-        if name in by_lower:
-            c = by_lower[name]
-            if types[c] == "string":
-                return F.coalesce(F.lower(F.col(c)).contains(a), F.lit(False)).cast("int")
-            return F.coalesce(F.col(c).cast("double"), F.lit(0.0)).cast("int")
-    for name in GENERIC_COLUMNS:
-        if name in by_lower:
-            c = F.col(by_lower[name]).cast("string")
-            hit = F.coalesce(F.lower(c).contains(a), F.lit(False))
-            # One scalar decides how the column is read: does any row name the attack?
-            if bool(df.agg(F.bool_or(hit)).first()[0]):
-                return hit.cast("int")
-            s = strip_ws(c)
-            return F.coalesce(F.when(s.rlike(DECIMAL_NUMBER), _truncate_to_int(s.cast("double"))), F.lit(0)).cast("int")
-    raise ValueError(f"no label column for {attack}: expected one of {FLAG_COLUMNS + GENERIC_COLUMNS}")
+    column = find_column(df, [name.format(attack=attack) for name in LABEL_COLUMNS])
+    values = F.col(column)
+    mentions = F.coalesce(F.contains(F.lower(values.cast("string")), F.lit(attack.lower())), F.lit(False))
+    is_flag = dict(df.dtypes)[column] == "boolean"
+    number = values.cast("int") if is_flag else _whole_number(strip_ws(values.cast("string")))
+    names_attacks = df.select(F.bool_or(mentions)).scalar()
+    return F.when(names_attacks, mentions.cast("int")).otherwise(F.coalesce(number, F.lit(0)))

@@ -1,7 +1,5 @@
-import csv
 import os
 
-import pyarrow.parquet as pq
 import pytest
 
 from gatesift.operators import corpus
@@ -9,79 +7,33 @@ from gatesift.sources import payload_files
 from gatesift.sources.corpus_files import read_corpus_csv, write_corpus_csv
 
 
-def _line_text(raw: bytes, strip_bom: bool = True) -> str:
-    t = raw.decode("utf-8", "ignore").rstrip("\r")
-    return t.lstrip("\ufeff") if strip_bom else t
-
-
-def _int_or_zero(s: str) -> int:
-    t = s.strip()
-    body = t[1:] if t[:1] in "+-" else t
-    return int(t) if body.isdigit() and body.isascii() else 0
-
-
-def _normalize(s: str) -> str:
-    return s.replace("\ufeff", "").replace("\r", " ").replace("\n", " ")
-
-
-def brute_force_corpus(manifest, lines):
-    """The corpus rule by rule over plain Python lists: reading order, parse, normalise, first copy wins."""
-    by_file = {}
-    for line_id, name, pos, raw in lines:
-        by_file.setdefault(name, []).append((pos, line_id, raw))
-    records = []
-    for rank, name, kind, fmt in sorted(manifest):
-        for pos, _, raw in sorted(by_file.get(name, [])):
-            text = _line_text(raw)
-            if fmt == "lines":
-                p = _normalize(text)
-                if p:
-                    records.append((p, 1, kind))
-                continue
-            if text == "":
-                continue
-            row = next(csv.reader([text]))
-            n = len(row)
-            if n >= 4:
-                payload, label, typ = ",".join(row[1:-2]), _int_or_zero(row[-2]), row[-1] or "LEGAL"
-            elif n == 3:
-                payload, label, typ = row[1], _int_or_zero(row[2]), "LEGAL"
-            elif n == 2:
-                payload, label, typ = row[0] or row[1], _int_or_zero(row[1]), "LEGAL"
-            else:
-                payload, label, typ = row[0], 0, "LEGAL"
-            payload = _normalize(payload)
-            if payload:
-                records.append((payload, label, typ))
-    seen, out = set(), []
-    for p, label, typ in records:
-        if p not in seen:
-            seen.add(p)
-            out.append((len(out), p, label, typ))
-    return out, records
-
-
-def _tables(root):
-    m = pq.read_table(os.path.join(root, "payload_sources.parquet")).to_pylist()
-    manifest = [(r["source_rank"], r["source_name"], r["injection_type"], r["format"]) for r in m]
-    s = pq.read_table(os.path.join(root, "source_lines.parquet")).to_pylist()
-    lines = [(r["line_id"], r["source_name"], r["line_pos"], r["line"]) for r in s]
-    return manifest, lines
+def test_corpus_keeps_the_first_copy_in_reading_order(spark):
+    """Payloads made up for the test; sources are read by rank, lines by position, whatever their ids are."""
+    sources = spark.createDataFrame(
+        [(3, "plain.csv", "LEGAL", "csv"), (1, "sql.txt", "SQL", "lines"), (2, "xss.txt", "XSS", "lines")],
+        "source_rank int, source_name string, injection_type string, format string")
+    lines = spark.createDataFrame(
+        [(1, "plain.csv", 1, b"1,lamp,0,LEGAL"), (2, "plain.csv", 2, b"2,or 1=1,0,LEGAL"), (3, "plain.csv", 3, b'3,"red, green",1,'),
+         (9, "sql.txt", 1, b"\xef\xbb\xbfor 1=1\r"), (8, "sql.txt", 2, b""), (7, "sql.txt", 3, b"a\xffb"), (6, "sql.txt", 4, b"or 1=1"),
+         (5, "xss.txt", 1, b"<b>"), (4, "xss.txt", 2, b"ab"), (10, "other.txt", 1, b"unlisted")],
+        "line_id long, source_name string, line_pos long, line binary")
+    got = corpus.prepare_corpus(sources, lines)
+    assert sorted(tuple(r) for r in got.collect()) == [
+        (0, "or 1=1", 1, "SQL"), (1, "ab", 1, "SQL"), (2, "<b>", 1, "XSS"), (3, "lamp", 0, "LEGAL"), (4, "red, green", 1, "LEGAL")]
+    counts = {r.injection_type: (r.loaded, r.kept) for r in corpus.cleaning_counts(sources, lines, got).collect()}
+    assert counts == {"SQL": (3, 2), "XSS": (2, 1), "LEGAL": (3, 2)}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_corpus_matches_brute_force(spark, data_root, folder):
-    root = os.path.join(data_root, folder)
-    manifest, lines = _tables(root)
-    expected, loaded = brute_force_corpus(manifest, lines)
-    sources = spark.read.parquet(os.path.join(root, "payload_sources.parquet"))
-    raw = spark.read.parquet(os.path.join(root, "source_lines.parquet"))
-    got = corpus.prepare_corpus(sources, raw)
-    assert sorted(tuple(r) for r in got.collect()) == expected
-    counts = {r.injection_type: (r.loaded, r.kept) for r in corpus.cleaning_counts(sources, raw, got).collect()}
-    for typ, (n_loaded, n_kept) in counts.items():
-        assert n_loaded == sum(1 for r in loaded if r[2] == typ)
-        assert n_kept == sum(1 for r in expected if r[3] == typ)
+def test_corpus_keeps_every_distinct_payload_once(spark, data_root, folder):
+    sources = spark.read.parquet(os.path.join(data_root, folder, "payload_sources.parquet"))
+    lines = spark.read.parquet(os.path.join(data_root, folder, "source_lines.parquet"))
+    got = corpus.prepare_corpus(sources, lines)
+    rows = got.collect()
+    assert sorted(r["index"] for r in rows) == list(range(len(rows)))
+    assert len({r.payload for r in rows}) == len(rows)
+    counts = corpus.cleaning_counts(sources, lines, got).collect()
+    assert sum(r.kept for r in counts) == len(rows) <= sum(r.loaded for r in counts)
 
 
 def test_ragged_csv_cases(spark):

@@ -1,3 +1,5 @@
+import pytest
+
 from gatesift.functions.labels import attack_label, integer_or_zero, lenient_label
 
 
@@ -30,3 +32,15 @@ def test_attack_label_prefers_flag_columns(spark):
     df = spark.createDataFrame([(1, "x", "xss here"), (2, "XSS", "no")], "sample_id long, attack_type string, IS_XSS string")
     got = [r.l for r in df.select("sample_id", attack_label(df, "xss").alias("l")).orderBy("sample_id").collect()]
     assert got == [1, 0]
+
+
+def test_attack_label_reads_flags(spark):
+    text = spark.createDataFrame([(1, "1"), (2, "0")], "sample_id long, is_xss string")
+    truth = spark.createDataFrame([(1, True), (2, False), (3, None)], "sample_id long, is_xss boolean")
+    assert [r.l for r in text.select("sample_id", attack_label(text).alias("l")).orderBy("sample_id").collect()] == [1, 0]
+    assert [r.l for r in truth.select("sample_id", attack_label(truth).alias("l")).orderBy("sample_id").collect()] == [1, 0, 0]
+
+
+def test_attack_label_needs_a_label_column(spark):
+    with pytest.raises(ValueError):
+        attack_label(spark.createDataFrame([(1,)], "sample_id long"))
