@@ -90,9 +90,12 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text: str = "text") -> DataFrame:
+def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", keep_text: bool = True) -> DataFrame:
     """Adds ``token_ids`` to ``docs``: the ids of the whole text, without special tokens.
 
+    Without ``keep_text`` the text column is left out of the result, so that
+    Python sends back the ids alone.
+
     A null or empty text has no ids.  An existing column ``token_ids`` is
     replaced.  Repeated rows are encoded like any others.
     """
@@ -123,14 +126,16 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text: str = "text
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=tokens.value, special_tokens={}).encode_ordinary
-        known: dict[str, array] = {}
+        known: dict[str, bytes] = {}  # ids as four bytes each
         for batch in batches:
             for owner, block, words in zip(*(batch.column(c).to_pylist() for c in ("owner", "block", "words"))):
                 words = _unpack(words).column(0).to_pylist()
                 for word in words:
                     if word not in known:
-                        known[word] = array("i", encode(word))
-                ids = pa.array([known[w] for w in words], pa.list_(pa.int32()))
+                        known[word] = array("i", encode(word)).tobytes()
+                own = [known[w] for w in words]
+                ends = np.cumsum([0, *map(len, own)]) // 4
+                ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(own), np.int32)))
                 row = {"owner": owner, "block": block, "ids": _pack(pa.table({"ids": ids}))}
                 yield pa.RecordBatch.from_pylist([row], answer_schema)
 
@@ -168,12 +173,13 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text: str = "text
             rows.append(all_ids[np.repeat(starts[own] - before, n) + np.arange(n.sum())])
         sizes = np.cumsum([0, *map(len, rows)])
         ids = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.concatenate([pieces[0], *rows])))
-        return texts.append_column("token_ids", ids)
+        return texts.select(sent_back).append_column("token_ids", ids)
 
-    made = ", ".join(f"{name} {kind}" for name, kind in dealt.dtypes if name != "block")
+    sent_back = [c for c in dealt.columns if c != "block" and (keep_text or c != "text")]
+    made = ", ".join(f"{name} {kind}" for name, kind in dealt.select(*sent_back).dtypes)
     encoded = sent.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(replace, f"{made}, token_ids array<int>")
     return encoded.select(
-        *[F.col("text" if c == text else f"c{i}").alias(c) for i, c in enumerate(columns)], "token_ids"
+        *[F.col("text" if c == text else f"c{i}").alias(c) for i, c in enumerate(columns) if keep_text or c != text], "token_ids"
     )
 
 
@@ -197,7 +203,7 @@ def token_digests(spark: SparkSession, folder: str, tokenizers: str | None = Non
     ``tokenizers`` is the folder of the rank file, by default $TOKENIZER_DIR.
     """
     ranks = read_ranks(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    encoded = encode_documents(read_documents(spark, folder).select("doc_id", "text"), ranks)
+    encoded = encode_documents(read_documents(spark, folder).select("doc_id", "text"), ranks, keep_text=False)
     return decode_documents(encoded, ranks).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
