@@ -14,6 +14,10 @@ from gatesift.sources.tables import read_table
 
 TARGETS = ("SQLInjection", "XSS")
 
+#: Labelled rows that learners other than Naive Bayes are fitted on, at most (about).
+#: Their models and the list of terms must fit in memory.
+MAX_LABELLED_ROWS = 50_000
+
 
 @dataclass
 class DetectorData:
@@ -39,6 +43,16 @@ class DetectorData:
         """counts with the split column of each row."""
         return self.counts.join(self.split().select("sample_id", "split"), "sample_id")
 
+    def for_fitting(self, max_rows: int = MAX_LABELLED_ROWS, seed: int = 42) -> DetectorData:
+        """The same data with about ``max_rows`` labelled rows to fit on, and every term of those rows.
+
+        Rows are picked by a hash of their ids, so that labels keep their shares;
+        all are used where there are no more.  Test rows all stay.
+        """
+        used = F.pmod(F.xxhash64(F.lit(seed), F.col("sample_id")), F.lit(max(1, self.rows.count()))) < max_rows
+        split = self.split().filter((F.col("split") == "test") | used)
+        return DetectorData(self.target, self.rows.filter(used), self.counts, fit_vocabulary(self.counts.filter(used)), split)
+
 
 def build_detector_data(rows: DataFrame, target: str) -> DetectorData:
     rows = keep(rows)

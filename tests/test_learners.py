@@ -2,6 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from gatesift.operators import evaluation, features, learners
+from gatesift.plans.detector_data import build_detector_data
+from gatesift.plans.learner_queries import train_learner
 
 
 @pytest.fixture(scope="module")
@@ -69,3 +71,23 @@ def test_logistic_regression_reaches_the_c1_optimum(spark, separable):
     grad_w = w + x.T @ (p - y)
     grad_b = np.sum(p - y)
     assert np.abs(grad_w).max() < 1e-3 and abs(grad_b) < 1e-3
+
+
+def test_tree_uses_every_term(spark):
+    """300 made-up payloads of 30 words that no other payload has; one more word tells attacks."""
+    rows = [(i, " ".join([f"w{i}x{k}" for k in range(30)] + ["union" if i % 3 == 0 else "lamp"]), int(i % 3 == 0)) for i in range(300)]
+    data = build_detector_data(spark.createDataFrame(rows, "sample_id long, payload string, label int"), "SQLInjection")
+    trained = train_learner("DecisionTree", data)
+    terms = data.vocabulary.count()
+    assert terms > 9000 and len(trained.model.space.terms) == terms == trained.vocabulary.count()
+    assert "30 levels" in trained.notes
+    assert _accuracy(trained.test_predictions) == 1
+
+
+def test_fitting_rows_are_bounded_and_test_rows_all_stay(separable):
+    df = separable[0]
+    data = build_detector_data(df, "SQLInjection")
+    some, every = data.for_fitting(100), data.for_fitting(df.count())
+    assert 60 < some.rows.count() < 140 and every.rows.count() == df.count()
+    assert some.split().filter("split = 'test'").count() == data.split().filter("split = 'test'").count()
+    assert some.vocabulary.count() < every.vocabulary.count() == data.vocabulary.count()
