@@ -1,10 +1,11 @@
 """Byte-level BPE encoding and decoding.
 
 Natural text repeats its words, so each distinct word is encoded only once.
-Documents are dealt into blocks of about 24 MiB.  Each block sends its distinct
-words to the partitions that own them (by hash).  The owner encodes each word
-once and answers every block that asked.  A block then replaces its words,
-which never left their positions, by the ids.
+Tasks split their documents into words, in blocks of about 24 MiB of text, and
+number the distinct words of a block.  From then on a document is a list of
+word numbers, which never leave their positions.  The words go to the
+partitions that own them (by hash).  The owner encodes each word once and answers
+every block that asked, and the block replaces the numbers by the ids.
 
 A word here is a run of non-space characters with the space before it, or a
 run of white space, cut so that no token of the split pattern crosses a word
@@ -21,12 +22,13 @@ import os
 import re
 import zlib
 from array import array
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,9 +41,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _WHITE = "".join(map(chr, [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 _WORD = re.compile(f" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
 
+#: Text whose words are numbered together.
 BLOCK_BYTES = 24 * 1024 * 1024
-#: Text that one task holds before it sends its documents on.
-_HELD_BYTES = 48 * 1024 * 1024
+#: Parts of all words, at most; each block sends one list of words to each.
+MAX_OWNERS = 4096
 
 
 def _pack(table: pa.Table) -> bytes:
@@ -56,32 +59,37 @@ def _unpack(data: bytes) -> pa.Table:
     return pa.ipc.open_stream(data).read_all()
 
 
-def _send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Packs the documents of each block."""
-
-    def packed(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(held).sort_by("block")
-        blocks, starts = np.unique(table.column("block").to_numpy(), return_index=True)
-        for block, start, end in zip(blocks.tolist(), starts.tolist(), [*starts.tolist()[1:], len(table)]):
-            docs = _pack(table.slice(start, end - start).drop_columns(["block"]))
-            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([docs], pa.binary())], ["block", "docs"])
-
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows in groups of about ``BLOCK_BYTES`` of text."""
     held: list[pa.RecordBatch] = []
+    size = 0
     for batch in batches:
-        held.append(batch)
-        if sum(b.nbytes for b in held) > _HELD_BYTES:
-            yield from packed(held)
-            held = []
+        ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = 0
+        while start < len(batch):
+            before = int(ends[start - 1]) if start else 0
+            stop = min(len(batch), int(np.searchsorted(ends, before + BLOCK_BYTES - size)) + 1)
+            held.append(batch.slice(start, stop - start))
+            size += int(ends[stop - 1]) - before
+            start = stop
+            if size >= BLOCK_BYTES:
+                yield pa.Table.from_batches(held)
+                held, size = [], 0
     if held:
-        yield from packed(held)
+        yield pa.Table.from_batches(held)
 
 
-def _by_owner(words: Iterable[str], owners: int) -> dict[int, list[str]]:
-    """Sorted words by the partition that encodes them; asking and reading the answer rely on the same order."""
-    owned = defaultdict(list)
-    for word in words:
-        owned[zlib.crc32(word.encode()) % owners].append(word)
-    return {owner: sorted(some) for owner, some in owned.items()}
+def _numbered(texts: pa.ChunkedArray, owners: int) -> tuple[pa.ListArray, pa.Array, np.ndarray]:
+    """Each text as word numbers, the distinct words in the order of their numbers, and their owners in rising order."""
+    split = [pa.array(_WORD.findall(own.as_py()), pa.string()) for own in texts]
+    ends = np.cumsum([0, *map(len, split)])
+    coded = pa.concat_arrays([pa.array([], pa.string()), *split]).dictionary_encode()
+    owner = np.array([zlib.crc32(word.encode()) % owners for word in coded.dictionary.to_pylist()], np.int32)
+    order = np.argsort(owner, kind="stable")
+    number = np.empty(len(order), np.int32)
+    number[order] = np.arange(len(order), dtype=np.int32)
+    numbers = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(number[coded.indices.to_numpy()]))
+    return numbers, coded.dictionary.take(pa.array(order)), owner[order]
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -97,87 +105,70 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text: str = "text
     Python sends back the ids alone.
 
     A null or empty text has no ids.  An existing column ``token_ids`` is
-    replaced.  Repeated rows are encoded like any others.
+    replaced.  Repeated rows are encoded like any others.  ``docs`` should come
+    from files or a checkpoint, so that a task that runs again reads the same rows.
     """
     spark = docs.sparkSession
     columns = [c for c in docs.columns if c != "token_ids"]
     size = docs.agg(F.sum(F.octet_length(whole_text(text)))).first()[0] or 0
-    blocks = max(1, math.ceil(size / BLOCK_BYTES))
-    hashable = [F.col(f"`{c}`") for c, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    owners = min(4 * partitions, MAX_OWNERS)
     # Plain names inside, so that no column of the table can clash with ours.
-    dealt = docs.select(
-        F.pmod(F.xxhash64(*hashable), F.lit(blocks)).cast("int").alias("block"),
-        whole_text(text).alias("text"),
-        *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(columns) if c != text],
-    )
-    sent = dealt.mapInArrow(_send, "block int, docs binary").repartition(2 * blocks, "block")
+    dealt = docs.select(whole_text(text).alias("text"), *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(columns) if c != text])
+    sent_back = [c for c in dealt.columns if keep_text or c != "text"]
     tokens = spark.sparkContext.broadcast(ranks)  # the vocabulary has a fixed size
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words: dict[int, set[str]] = defaultdict(set)
+    fields = ["block", "owner", "data"]  # the documents of a block have owner -1
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for i, table in enumerate(_blocks(batches)):
+            block = (TaskContext.get().partitionId() << 32) + i
+            numbers, words, owner = _numbered(table.column("text"), owners)
+            asked, starts = np.unique(owner, return_index=True)
+            data = [_pack(table.select(sent_back).append_column("words", numbers))]
+            for start, end in zip(starts.tolist(), [*starts.tolist()[1:], len(words)]):
+                data.append(_pack(pa.table({"words": words.slice(start, end - start)})))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([block] * len(data), pa.int64()), pa.array([-1, *asked.tolist()], pa.int32()), pa.array(data, pa.binary())], fields
+            )
+
+    def words_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A filter of Spark's would move below the shuffle, and all texts would be split twice.
         for batch in batches:
-            for block, docs in zip(batch.column("block").to_pylist(), batch.column("docs")):
-                for own in _unpack(docs.as_py()).column("text"):
-                    words[block].update(_WORD.findall(own.as_py()))
-        for block in list(words):
-            for owner, some in _by_owner(words.pop(block), blocks).items():
-                row = {"owner": owner, "block": block, "words": _pack(pa.table({"words": some}))}
-                yield pa.RecordBatch.from_pylist([row], asked_schema)
+            yield batch.filter(pc.greater_equal(batch.column("owner"), 0))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=tokens.value, special_tokens={}).encode_ordinary
         known: dict[str, bytes] = {}  # ids as four bytes each
         for batch in batches:
-            for owner, block, words in zip(*(batch.column(c).to_pylist() for c in ("owner", "block", "words"))):
-                words = _unpack(words).column(0).to_pylist()
-                for word in words:
-                    if word not in known:
-                        known[word] = array("i", encode(word)).tobytes()
-                own = [known[w] for w in words]
+            answers = []
+            for words in batch.column("data"):
+                own = []
+                for word in _unpack(words.as_py()).column(0).to_pylist():
+                    ids = known.get(word)
+                    if ids is None:
+                        ids = known[word] = array("i", encode(word)).tobytes()
+                    own.append(ids)
                 ends = np.cumsum([0, *map(len, own)]) // 4
                 ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(own), np.int32)))
-                row = {"owner": owner, "block": block, "ids": _pack(pa.table({"ids": ids}))}
-                yield pa.RecordBatch.from_pylist([row], answer_schema)
-
-    asked_schema = pa.schema([("owner", pa.int32()), ("block", pa.int32()), ("words", pa.binary())])
-    answer_schema = pa.schema([("owner", pa.int32()), ("block", pa.int32()), ("ids", pa.binary())])
-    asked = sent.mapInArrow(ask, "owner int, block int, words binary")
-    answered = asked.repartition(blocks, "owner").mapInArrow(answer, "owner int, block int, ids binary")
-
-    def replace(packed: pa.Table, answers: pa.Table) -> pa.Table:
-        texts = pa.concat_tables([_unpack(docs.as_py()) for docs in packed.column("docs")])
-        number: dict[str, int] = defaultdict()
-        number.default_factory = number.__len__  # a new word gets the next number
-        words, ends = array("i"), [0]
-        for own in texts.column("text"):
-            words.extend(map(number.__getitem__, _WORD.findall(own.as_py())))
-            ends.append(len(words))
-        number.default_factory = None
-        owned = _by_owner(number, blocks)
-        starts, lengths = np.zeros(len(number), np.int64), np.zeros(len(number), np.int64)
-        pieces, at = [np.empty(0, np.int32)], 0
-        for owner, ids in zip(answers.column("owner").to_pylist(), answers.column("ids")):
-            ids = _unpack(ids.as_py()).column(0).combine_chunks()
-            places = np.fromiter(map(number.__getitem__, owned[owner]), np.int64, len(ids))
-            offsets = ids.offsets.to_numpy()
-            starts[places], lengths[places] = offsets[:-1] + at, np.diff(offsets)
-            pieces.append(ids.values.to_numpy())
-            at += len(pieces[-1])
-        del number, owned
-        all_ids, all_words = np.concatenate(pieces), np.frombuffer(words, np.int32) if words else np.empty(0, np.int32)
-        rows = []
-        for first, last in zip(ends, ends[1:]):
-            own = all_words[first:last]
-            n = lengths[own]
-            before = np.cumsum(n) - n
-            rows.append(all_ids[np.repeat(starts[own] - before, n) + np.arange(n.sum())])
-        sizes = np.cumsum([0, *map(len, rows)])
-        ids = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.concatenate([pieces[0], *rows])))
-        return texts.select(sent_back).append_column("token_ids", ids)
-
-    sent_back = [c for c in dealt.columns if c != "block" and (keep_text or c != "text")]
+                answers.append(_pack(pa.table({"ids": ids})))
+            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("owner"), pa.array(answers, pa.binary())], fields)
+
+    def replace(sent: pa.Table, answers: pa.Table) -> pa.Table:
+        (packed,) = sent.filter(pc.equal(sent.column("owner"), -1)).column("data").to_pylist()
+        texts = _unpack(packed)
+        known = [_unpack(ids.as_py()).column(0).combine_chunks() for ids in answers.sort_by("owner").column("data")]
+        numbers = texts.column("words").combine_chunks()
+        ids = pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *known]).take(numbers.values)
+        by_text = pa.ListArray.from_arrays(ids.offsets.take(numbers.offsets), ids.values)
+        return texts.select(sent_back).append_column("token_ids", by_text)
+
+    kinds = "block long, owner int, data binary"
+    sent = dealt.mapInArrow(split, kinds).repartition(max(2, 2 * math.ceil(size / BLOCK_BYTES)), "block")
+    answered = sent.mapInArrow(words_only, kinds).repartition(partitions, "owner").mapInArrow(answer, kinds)
     made = ", ".join(f"{name} {kind}" for name, kind in dealt.select(*sent_back).dtypes)
-    encoded = sent.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(replace, f"{made}, token_ids array<int>")
+    encoded = sent.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(
+        replace, ", ".join(filter(None, [made, "token_ids array<int>"]))
+    )
     return encoded.select(
         *[F.col("text" if c == text else f"c{i}").alias(c) for i, c in enumerate(columns) if keep_text or c != text], "token_ids"
     )
