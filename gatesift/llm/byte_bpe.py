@@ -79,17 +79,31 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _numbered(texts: pa.ChunkedArray, owners: int) -> tuple[pa.ListArray, pa.Array, np.ndarray]:
-    """Each text as word numbers, the distinct words in the order of their numbers, and their owners in rising order."""
+#: The four bytes of a word number travel apart, as like bytes together shrink better.
+_NUMBER_BYTES = ["byte0", "byte1", "byte2", "byte3"]
+
+
+def _numbered(texts: pa.ChunkedArray, owners: int) -> tuple[list[pa.ListArray], pa.Array, np.ndarray]:
+    """Each text as word numbers, byte by byte; the distinct words sorted by owner; and their owners.
+
+    The k-th word of an owner has the number ``k * owners + owner``.  An owner's frequent words
+    come first, which keeps most numbers small; words as frequent as each other are in order.
+    """
     split = [pa.array(_WORD.findall(own.as_py()), pa.string()) for own in texts]
-    ends = np.cumsum([0, *map(len, split)])
+    ends = pa.array(np.cumsum([0, *map(len, split)]), pa.int32())
     coded = pa.concat_arrays([pa.array([], pa.string()), *split]).dictionary_encode()
-    owner = np.array([zlib.crc32(word.encode()) % owners for word in coded.dictionary.to_pylist()], np.int32)
-    order = np.argsort(owner, kind="stable")
+    used = coded.indices.to_numpy()
+    words = pa.table({
+        "word": coded.dictionary,
+        "owner": np.array([zlib.crc32(word.encode()) % owners for word in coded.dictionary.to_pylist()], np.int32),
+        "uses": np.bincount(used, minlength=len(coded.dictionary)),
+    })
+    order = pc.sort_indices(words, [("owner", "ascending"), ("uses", "descending"), ("word", "ascending")]).to_numpy()
+    owner = words.column("owner").to_numpy()[order]
     number = np.empty(len(order), np.int32)
-    number[order] = np.arange(len(order), dtype=np.int32)
-    numbers = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(number[coded.indices.to_numpy()]))
-    return numbers, coded.dictionary.take(pa.array(order)), owner[order]
+    number[order] = (np.arange(len(order)) - np.searchsorted(owner, owner)) * owners + owner
+    by_byte = number[used].view(np.uint8).reshape(-1, 4).T
+    return [pa.ListArray.from_arrays(ends, pa.array(np.ascontiguousarray(b))) for b in by_byte], coded.dictionary.take(pa.array(order)), owner
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -112,7 +126,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text: str = "text
     columns = [c for c in docs.columns if c != "token_ids"]
     size = docs.agg(F.sum(F.octet_length(whole_text(text)))).first()[0] or 0
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    owners = min(4 * partitions, MAX_OWNERS)
+    owners = min(2 * partitions, MAX_OWNERS)
     # Plain names inside, so that no column of the table can clash with ours.
     dealt = docs.select(whole_text(text).alias("text"), *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(columns) if c != text])
     sent_back = [c for c in dealt.columns if keep_text or c != "text"]
@@ -124,7 +138,10 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text: str = "text
             block = (TaskContext.get().partitionId() << 32) + i
             numbers, words, owner = _numbered(table.column("text"), owners)
             asked, starts = np.unique(owner, return_index=True)
-            data = [_pack(table.select(sent_back).append_column("words", numbers))]
+            table = table.select(sent_back)
+            for name, part in zip(_NUMBER_BYTES, numbers):
+                table = table.append_column(name, part)
+            data = [_pack(table)]
             for start, end in zip(starts.tolist(), [*starts.tolist()[1:], len(words)]):
                 data.append(_pack(pa.table({"words": words.slice(start, end - start)})))
             yield pa.RecordBatch.from_arrays(
@@ -156,10 +173,15 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text: str = "text
     def replace(sent: pa.Table, answers: pa.Table) -> pa.Table:
         (packed,) = sent.filter(pc.equal(sent.column("owner"), -1)).column("data").to_pylist()
         texts = _unpack(packed)
-        known = [_unpack(ids.as_py()).column(0).combine_chunks() for ids in answers.sort_by("owner").column("data")]
-        numbers = texts.column("words").combine_chunks()
-        ids = pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *known]).take(numbers.values)
-        by_text = pa.ListArray.from_arrays(ids.offsets.take(numbers.offsets), ids.values)
+        answers = answers.sort_by("owner")
+        known = [_unpack(ids.as_py()).column(0).combine_chunks() for ids in answers.column("data")]
+        first = np.zeros(owners, np.int64)
+        first[answers.column("owner").to_numpy()] = np.cumsum([0, *map(len, known)])[:-1]
+        by_byte = [texts.column(name).combine_chunks() for name in _NUMBER_BYTES]
+        number = np.stack([part.values.to_numpy() for part in by_byte], axis=1).view(np.int32).ravel()
+        place = pa.array(first[number % owners] + number // owners)
+        ids = pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *known]).take(place)
+        by_text = pa.ListArray.from_arrays(ids.offsets.take(by_byte[0].offsets), ids.values)
         return texts.select(sent_back).append_column("token_ids", by_text)
 
     kinds = "block long, owner int, data binary"
