@@ -2,9 +2,9 @@
 
 
 def reset_caches() -> None:
-    """Forget per-session shared inputs (training sets, traffic) so the next job rebuilds them."""
-    from gatesift.plans import detector_data, screening_queries
+    """Forget the training sets that jobs share, so that the next job rebuilds them."""
+    from pyspark.sql import SparkSession
 
-    detector_data._CACHE.clear()
-    screening_queries._TRAFFIC.clear()
-    screening_queries._DETECTORS.clear()
+    from gatesift.plans.detector_data import forget_detector_data
+
+    forget_detector_data(SparkSession.active())

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatesift.operators.features import fit_vocabulary, ngram_counts
+from gatesift.operators.naive_bayes import NaiveBayesModel
 from gatesift.operators.training_data import stratified_split, training_rows_sql, training_rows_xss
 from gatesift.session import cut_lineage, keep
-from gatesift.sources.tables import read_table
+from gatesift.sources.tables import read_table, table_state
 
 TARGETS = ("SQLInjection", "XSS")
 
@@ -31,6 +32,7 @@ class DetectorData:
     rows: DataFrame
     counts: DataFrame
     vocabulary: DataFrame
+    naive_bayes: NaiveBayesModel | None = field(default=None, repr=False)
     _split: DataFrame | None = field(default=None, repr=False)
 
     def split(self, test_share: float = 0.2, seed: int = 42) -> DataFrame:
@@ -51,7 +53,7 @@ class DetectorData:
         """
         used = F.pmod(F.xxhash64(F.lit(seed), F.col("sample_id")), F.lit(max(1, self.rows.count()))) < max_rows
         split = self.split().filter((F.col("split") == "test") | used)
-        return DetectorData(self.target, self.rows.filter(used), self.counts, fit_vocabulary(self.counts.filter(used)), split)
+        return DetectorData(self.target, self.rows.filter(used), self.counts, fit_vocabulary(self.counts.filter(used)), _split=split)
 
 
 def build_detector_data(rows: DataFrame, target: str) -> DetectorData:
@@ -60,21 +62,37 @@ def build_detector_data(rows: DataFrame, target: str) -> DetectorData:
     return DetectorData(target, rows, counts, fit_vocabulary(counts))
 
 
-_CACHE: dict[tuple, DetectorData] = {}
+_CACHE: dict[tuple[str, str], tuple[tuple, DetectorData]] = {}
+
+
+def release(data: DetectorData) -> None:
+    for table in (data.rows, data.counts, data.vocabulary):
+        table.unpersist()
 
 
 def detector_data(spark: SparkSession, root: str, target: str = "SQLInjection") -> DetectorData:
     """The training set of ``target`` from the labelled samples under ``root``.
 
-    Built once per session, data folder and target: every job of a run that
-    needs the same rows reads the same checkpointed tables.
+    Built once for all jobs of an application.  When the table's files change, it is built anew.
     """
-    key = (id(spark), root, target)
-    if key not in _CACHE:
+    state = (spark.sparkContext.applicationId, table_state(spark, root, "labelled_samples"))
+    known, data = _CACHE.get((root, target), (None, None))
+    if known != state:
+        if known and known[0] == state[0]:
+            release(data)
         samples = read_table(spark, root, "labelled_samples")
         rows = training_rows_sql(samples) if target == "SQLInjection" else training_rows_xss(samples)
-        _CACHE[key] = build_detector_data(rows, target)
-    return _CACHE[key]
+        data = build_detector_data(rows, target)
+        _CACHE[root, target] = (state, data)
+    return data
+
+
+def forget_detector_data(spark: SparkSession) -> None:
+    """Releases all training sets, so that the next job builds them again."""
+    for state, data in _CACHE.values():
+        if state[0] == spark.sparkContext.applicationId:
+            release(data)
+    _CACHE.clear()
 
 
 def row_terms(data: DetectorData) -> DataFrame:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatesift.operators import detection, rule_matching
+from gatesift.operators import detection, incidents, rule_matching
 from gatesift.operators.candidates import decode_request_fields as decode_fields
 from gatesift.operators.candidates import explode_candidates, with_candidates
 from gatesift.operators.features import known_term_counts
@@ -19,7 +19,7 @@ from gatesift.operators.log_reports import utc_day
 from gatesift.operators.naive_bayes import fit_naive_bayes
 from gatesift.plans.detector_data import detector_data
 from gatesift.session import cut_lineage, keep
-from gatesift.sources.rules import active_rule_list, load_waf_rules as load_rules, quarantined_rules
+from gatesift.sources.rules import active_rule_list, load_waf_rules as load_rules, quarantined_rules, read_rules
 from gatesift.sources.tables import read_table
 
 DETECTORS = ("SQLInjection", "XSS")
@@ -34,44 +34,38 @@ class Traffic:
     terms: DataFrame        # (request_id, pos, term, tf)
 
 
-_TRAFFIC: dict[tuple, Traffic] = {}
-_DETECTORS: dict[tuple, list] = {}
 
 
 def traffic(spark: SparkSession, root: str) -> Traffic:
-    key = (id(spark), root)
-    if key not in _TRAFFIC:
-        # Deduplication hash-partitions by request_id; everything after it is
-        # projections, explodes, broadcast joins and aggregates on request_id,
-        # so the verdict plan reuses that one shuffle.
-        # request_id is never null; saying so keeps both branches of the
-        # verdict plan identical, so the deduplication shuffle is reused.
-        raw = read_table(spark, root, "http_requests").select(*SCREENED_COLUMNS).filter(F.col("request_id").isNotNull())
-        requests = with_candidates(detection.dedupe_requests(raw))
-        candidates = explode_candidates(requests)
-        terms = detection.candidate_terms(candidates)
-        _TRAFFIC[key] = Traffic(requests, candidates, terms)
-    return _TRAFFIC[key]
+    # Deduplication hash-partitions by request_id; everything after it is
+    # projections, explodes, broadcast joins and aggregates on request_id,
+    # so the verdict plan reuses that one shuffle.
+    # request_id is never null; saying so keeps both branches of the
+    # verdict plan identical, so the deduplication shuffle is reused.
+    raw = read_table(spark, root, "http_requests").select(*SCREENED_COLUMNS).filter(F.col("request_id").isNotNull())
+    requests = with_candidates(detection.dedupe_requests(raw))
+    candidates = explode_candidates(requests)
+    return Traffic(requests, candidates, detection.candidate_terms(candidates))
 
 
 def naive_bayes_detectors(spark: SparkSession, root: str) -> list[detection.Detector]:
-    key = (id(spark), root)
-    if key not in _DETECTORS:
-        out = []
-        for rank, name in enumerate(DETECTORS, start=1):
-            data = detector_data(spark, root, name)
-            out.append(detection.Detector(name, rank, fit_naive_bayes(data.counts, data.vocabulary, data.rows)))
-        _DETECTORS[key] = out
-    return _DETECTORS[key]
+    """Both detectors, fitted once on each state of the labelled samples."""
+    out = []
+    for rank, name in enumerate(DETECTORS, start=1):
+        data = detector_data(spark, root, name)
+        if data.naive_bayes is None:
+            data.naive_bayes = fit_naive_bayes(data.counts, data.vocabulary, data.rows)
+        out.append(detection.Detector(name, rank, data.naive_bayes))
+    return out
 
 
-def _scores(spark: SparkSession, root: str) -> DataFrame:
-    return detection.score_candidates(traffic(spark, root).terms, naive_bayes_detectors(spark, root))
+def _scores(spark: SparkSession, root: str, seen: Traffic | None = None) -> DataFrame:
+    return detection.score_candidates((seen or traffic(spark, root)).terms, naive_bayes_detectors(spark, root))
 
 
 def _verdicts(spark: SparkSession, root: str) -> DataFrame:
     t = traffic(spark, root)
-    return detection.request_verdicts(t.requests, _scores(spark, root))
+    return detection.request_verdicts(t.requests, _scores(spark, root, t))
 
 
 def dedupe_redelivered_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -171,6 +165,17 @@ def rule_hit_summary(spark: SparkSession, root: str) -> DataFrame:
     return rule_matching.rule_hit_summary(t.requests, t.candidates, _rules(spark, root))
 
 
+def rule_switch_impact(spark: SparkSession, root: str) -> DataFrame:
+    """What switching each rule on or off would change on recorded traffic."""
+    return rule_matching.rule_switch_impact(traffic(spark, root).requests, read_rules(read_table(spark, root, "waf_rules")))
+
+
+def attack_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Blocked requests of each address grouped into incidents, with what passed meanwhile."""
+    verdicts = _rule_verdicts(spark, root).select("src_ip", "ts", "action", "rule_type")
+    return incidents.attack_incidents(cut_lineage(verdicts))
+
+
 def rules_on_labelled_samples(spark: SparkSession, root: str) -> DataFrame:
     return rule_matching.rules_on_labelled(detector_data(spark, root).rows, _rules(spark, root))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gatesift.plans.screening_queries import naive_bayes_detectors
 from gatesift.session import scratch_path
 from gatesift.sources.rules import active_rule_list
-from gatesift.sources.tables import read_table
+from gatesift.sources.tables import read_table, table_state
 from gatesift.streaming import jobs
 
 DROPS = 4
@@ -23,6 +23,12 @@ FILES_PER_DROP = 2
 _RUNS: dict[tuple, dict] = {}
 
 
+def _runs(spark: SparkSession, sf_dir: str) -> dict:
+    """Folders of this application's streams over one state of the tables."""
+    tables = (table_state(spark, sf_dir, t) for t in ("http_requests", "proxy_log_lines", "labelled_samples", "waf_rules", "ip_allowlist"))
+    return _RUNS.setdefault((spark.sparkContext.applicationId, sf_dir, *tables), {})
+
+
 def stage_drops(df: DataFrame, order_col: str, folder: str, drops: int = DROPS, files: int = FILES_PER_DROP) -> str:
     """Write ``df`` as ``drops`` sequential appends, each a range of ``order_col``."""
     bounds = df.agg(F.min(F.col(order_col).cast("double")).alias("lo"), F.max(F.col(order_col).cast("double")).alias("hi")).first()
@@ -35,16 +41,14 @@ def stage_drops(df: DataFrame, order_col: str, folder: str, drops: int = DROPS,
 
 
 def _run_dir(spark: SparkSession, sf_dir: str, name: str) -> str:
-    key = (id(spark), sf_dir)
-    runs = _RUNS.setdefault(key, {})
+    runs = _runs(spark, sf_dir)
     if name not in runs:
         runs[name] = scratch_path(spark, name)
     return runs[name]
 
 
 def _landing(spark: SparkSession, sf_dir: str, table: str, order_col: str) -> str:
-    key = (id(spark), sf_dir)
-    runs = _RUNS.setdefault(key, {})
+    runs = _runs(spark, sf_dir)
     if f"landing:{table}" not in runs:
         runs[f"landing:{table}"] = stage_drops(read_table(spark, sf_dir, table), order_col,
                                               f"{scratch_path(spark, 'landing-' + table)}")
@@ -53,7 +57,7 @@ def _landing(spark: SparkSession, sf_dir: str, table: str, order_col: str) -> st
 
 def _verdict_out(spark: SparkSession, sf_dir: str) -> str:
     base = _run_dir(spark, sf_dir, "stream-verdicts")
-    runs = _RUNS[(id(spark), sf_dir)]
+    runs = _runs(spark, sf_dir)
     if "verdicts_done" not in runs:
         landing = _landing(spark, sf_dir, "http_requests", "received_at")
         q = jobs.start_request_verdicts(jobs.request_stream(spark, landing, FILES_PER_DROP),
@@ -88,9 +92,8 @@ def merge_blocklist_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     base = _run_dir(spark, sf_dir, "stream-rules")
     landing = _landing(spark, sf_dir, "http_requests", "received_at")
-    rules = active_rule_list(read_table(spark, sf_dir, "waf_rules"))
-    q = jobs.start_rule_verdicts(jobs.request_stream(spark, landing, FILES_PER_DROP), rules, f"{base}/verdicts",
-                                 f"{base}/log", f"{base}/checkpoint")
+    q = jobs.start_rule_verdicts(jobs.request_stream(spark, landing, FILES_PER_DROP), read_table(spark, sf_dir, "waf_rules"),
+                                 f"{base}/verdicts", f"{base}/log", f"{base}/rule_quarantine", f"{base}/checkpoint")
     jobs.wait_all([q])
     return jobs.read_verdicts(spark, f"{base}/verdicts", jobs.RULE_VERDICT_SCHEMA)
 

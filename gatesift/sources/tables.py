@@ -36,6 +36,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def table_state(spark: SparkSession, root: str, name: str) -> tuple:
+    """Names, sizes and times of a table's files: changes when its data do."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
+    return tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files))
+
+
 class Tables:
     """Lazy accessors for the tables of one data folder."""
 

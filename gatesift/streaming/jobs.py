@@ -5,9 +5,9 @@ explicit schema).  Every job checkpoints its progress, so a restart resumes
 after the last committed batch; outputs are replay-safe (see ``sinks``).
 
 Redelivered requests carry the same ``request_id`` and the same
-``received_at`` as the original, so a watermark on ``received_at`` bounds
-the deduplication state: a copy arriving within the lateness allowance is
-dropped by state, one arriving later is dropped as late data.
+``received_at`` as the original.  Each batch therefore notes its request ids by
+the day of ``received_at``, and a later batch looks up only the days that it
+holds itself.  No request is dropped for being late, however late it is.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gatesift.operators import detection, rule_matching
 from gatesift.operators.candidates import explode_candidates, with_candidates
 from gatesift.sources import proxy_log
-from gatesift.sources.rules import Rule
+from gatesift.sources.rules import Rule, active_rule_list, quarantined_rules
 from gatesift.sources.tables import SCHEMAS
 from gatesift.streaming import sinks
 
@@ -33,9 +33,6 @@ MERGE_SCHEMA = "src_ip string, first_blocked timestamp, last_blocked timestamp,
 HOURLY_SCHEMA = "window_start timestamp, rule_type string, blocked long"
 TOTALS_SCHEMA = "total long, blocked long, attack_pct double"
 
-# Redelivered copies arrive within this allowance of their original.
-REDELIVERY_WINDOW = "2 days"
-
 
 def request_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(SCHEMAS["http_requests"])
@@ -51,9 +48,15 @@ def log_line_stream(spark: SparkSession, folder: str, files_per_batch: int | Non
     return reader.parquet(folder)
 
 
-def distinct_requests(stream: DataFrame) -> DataFrame:
-    """Drop redelivered copies across batches with bounded state (one entry per request in the window)."""
-    return stream.withWatermark("received_at", REDELIVERY_WINDOW).dropDuplicatesWithinWatermark(["request_id"])
+def new_requests(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
+    """The requests of a batch that no earlier batch had, one row each; notes their ids in the table ``seen``."""
+    day = F.coalesce(F.date_format("received_at", "yyyy-MM-dd"), F.lit("none"))
+    rows = batch.dropDuplicates(["request_id"]).withColumn("_day", day)
+    days = [r["_day"] for r in rows.select("_day").distinct().collect()]
+    earlier = sinks.seen_ids(batch.sparkSession, seen, days, batch_id)
+    fresh = rows.join(earlier, "request_id", "left_anti").persist()
+    sinks.note_ids(fresh.select("request_id", F.col("_day").alias("day")), seen, batch_id)
+    return fresh.drop("_day")
 
 
 def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -67,31 +70,35 @@ def start_request_verdicts(stream: DataFrame, detectors: list[detection.Detector
     """Detector verdicts per arriving request, written per batch to ``out``.
 
     Detectors are loaded once (their weight tables are fixed).  Request ids
-    already written are dropped by the checkpointed deduplication state; a
-    copy older than the watermark is dropped as late data, so no batch has
-    to read the verdicts written before it.
+    of earlier batches are dropped (see ``new_requests``).
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        requests = with_candidates(batch)
+        requests = with_candidates(new_requests(batch, batch_id, f"{checkpoint}-seen"))
         scores = detection.score_candidates(detection.candidate_terms(explode_candidates(requests)), detectors)
         verdicts = detection.request_verdicts(requests, scores).drop("location")
         sinks.write_batch(verdicts, out, batch_id)
 
-    return _run(distinct_requests(stream).writeStream.foreachBatch(handle), checkpoint, available_now)
+    return _run(stream.writeStream.foreachBatch(handle), checkpoint, available_now)
 
 
-def start_rule_verdicts(stream: DataFrame, rules: list[Rule], out: str, log_out: str, checkpoint: str,
+def start_rule_verdicts(stream: DataFrame, rule_file: DataFrame, out: str, log_out: str, quarantine: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
-    """Rule-proxy verdicts per arriving request; the verdict table and the proxy log are both sinks."""
+    """Rule-proxy verdicts per arriving request; the verdict table and the proxy log are both sinks.
+
+    Rules are loaded once; those with an invalid pattern are written to ``quarantine``.
+    """
+    quarantined_rules(rule_file).write.mode("overwrite").parquet(quarantine)
+    rules = active_rule_list(rule_file)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        verdicts = rule_matching.rule_verdicts_by_row(batch, rules).persist()
+        requests = with_candidates(new_requests(batch, batch_id, f"{checkpoint}-seen"))
+        verdicts = rule_matching.rule_verdicts_by_row(requests, rules).persist()
         sinks.write_batch(verdicts, out, batch_id)
         sinks.write_batch(rule_matching.log_lines(verdicts), log_out, batch_id)
         verdicts.unpersist()
 
-    return _run(distinct_requests(stream).writeStream.foreachBatch(handle), checkpoint, available_now)
+    return _run(stream.writeStream.foreachBatch(handle), checkpoint, available_now)
 
 
 def start_blocklist(verdicts: DataFrame, allowlist: DataFrame, out: str, checkpoint: str,
@@ -145,7 +152,7 @@ def start_hourly_attack_counts(stream: DataFrame, rules: list[Rule], out: str, l
     it.  Counts are upserted per batch into a versioned table.
     """
     late = (F.unix_micros("received_at") - F.unix_micros("ts")) > lateness_hours * 3_600_000_000
-    verdicts = rule_matching.rule_verdicts_by_row(stream, rules, keep=["received_at"])
+    verdicts = rule_matching.rule_verdicts_by_row(with_candidates(stream), rules, keep=["received_at"])
     on_time = verdicts.filter(~late & (F.col("action") == "BLOCKED"))
     counts = (on_time.withWatermark("ts", f"{lateness_hours} hours")
               .dropDuplicatesWithinWatermark(["request_id"])
@@ -161,9 +168,11 @@ def start_hourly_attack_counts(stream: DataFrame, rules: list[Rule], out: str, l
         sinks.write_version(kept.unionByName(updated), out, batch_id)
 
     q_counts = _run(counts.writeStream.outputMode("update").foreachBatch(upsert), f"{checkpoint}/counts", available_now)
-    late_rows = stream.filter(late).withWatermark("received_at", REDELIVERY_WINDOW).dropDuplicatesWithinWatermark(["request_id"])
-    q_late = _run(late_rows.writeStream.format("parquet").option("path", late_out).outputMode("append"),
-                  f"{checkpoint}/late", available_now)
+
+    def set_aside(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_batch(new_requests(batch, batch_id, f"{checkpoint}/late-seen"), late_out, batch_id)
+
+    q_late = _run(stream.filter(late).writeStream.foreachBatch(set_aside), f"{checkpoint}/late", available_now)
     return [q_counts, q_late]
 
 

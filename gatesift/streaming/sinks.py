@@ -10,6 +10,7 @@ so replaying batch k rebuilds the same version k.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _jvm_fs(spark: SparkSession, path: str):
@@ -47,6 +48,23 @@ def read_batches(spark: SparkSession, table: str, schema: str, before: int | Non
     return spark.read.schema(schema).parquet(*[f"{table}/batch_id={i}" for i in ids])
 
 
+def note_ids(ids: DataFrame, table: str, batch_id: int) -> None:
+    """Adds a batch's ``request_id`` by ``day``; a replay replaces its own earlier attempt."""
+    ids.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "day", "batch_id").parquet(table)
+
+
+def seen_ids(spark: SparkSession, table: str, days: list[str], before: int) -> DataFrame:
+    """The ``request_id`` values that batches below ``before`` noted for ``days``."""
+    fs, _ = _jvm_fs(spark, table)
+    folders = [f"{table}/day={d}" for d in days]
+    found = [f for f in folders if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(f))]
+    if not found:
+        return spark.createDataFrame([], "request_id long")
+    noted = spark.read.schema("request_id long, batch_id long, day string").option("basePath", table).parquet(*found)
+    return noted.filter(F.col("batch_id") < before).select("request_id")
+
+
 def latest_version(spark: SparkSession, table: str, schema: str, before: int | None = None) -> DataFrame:
     """The newest version of a versioned table (below ``before`` when given), or an empty table."""
     ids = [i for i in batch_folders(spark, table, "v=") if before is None or i < before]

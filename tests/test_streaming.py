@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from gatesift.operators import detection
 from gatesift.plans import screening_queries
-from gatesift.sources.rules import active_rule_list
+from gatesift.sources.rules import quarantined_rules
 from gatesift.sources.tables import read_table
 from gatesift.streaming import jobs
 
@@ -71,13 +71,14 @@ def test_rule_and_log_streams_equal_batch(spark, sf_small, tmp_path):
     landing = str(tmp_path / "landing")
     for d in _drops(requests, 2):
         d.write.mode("append").parquet(landing)
-    rules = active_rule_list(read_table(spark, sf_small, "waf_rules"))
+    rules = read_table(spark, sf_small, "waf_rules")
     out, log_out, ckpt = str(tmp_path / "rv"), str(tmp_path / "log"), str(tmp_path / "ck")
-    jobs.wait_all([jobs.start_rule_verdicts(jobs.request_stream(spark, landing, 1), rules, out, log_out, ckpt)])
+    jobs.wait_all([jobs.start_rule_verdicts(jobs.request_stream(spark, landing, 1), rules, out, log_out, str(tmp_path / "bad_rules"), ckpt)])
     streamed = jobs.read_verdicts(spark, out, jobs.RULE_VERDICT_SCHEMA)
     batch = screening_queries.screen_requests_with_rules(spark, sf_small)
     assert sorted(map(tuple, streamed.collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
     assert spark.read.option("recursiveFileLookup", "true").parquet(log_out).count() == batch.count()
+    assert spark.read.parquet(str(tmp_path / "bad_rules")).count() == quarantined_rules(rules).count() > 0
 
     lines = read_table(spark, sf_small, "proxy_log_lines")
     log_landing = str(tmp_path / "log_landing")
@@ -95,3 +96,16 @@ def test_rule_and_log_streams_equal_batch(spark, sf_small, tmp_path):
     assert tuple(jobs.read_latest(spark, totals, jobs.TOTALS_SCHEMA).first()) == tuple(
         log_queries.traffic_totals(spark, sf_small).first())
     assert os.path.isdir(q_out)
+
+
+def test_late_requests_are_kept_and_copies_dropped(spark, tmp_path):
+    """An original that comes three days late, with a copy of an earlier request; the second batch runs twice."""
+    def batch(*rows):
+        return spark.createDataFrame(rows, "request_id long, received_at string").withColumn("received_at", F.to_timestamp("received_at"))
+
+    seen = str(tmp_path / "seen")
+    first = batch((1, "2026-03-05 10:00:00"), (2, "2026-03-05 11:00:00"), (2, "2026-03-05 11:00:00"), (5, None))
+    second = batch((1, "2026-03-05 10:00:00"), (3, "2026-03-02 10:00:00"), (4, "2026-03-05 12:00:00"), (5, None))
+    assert sorted(r.request_id for r in jobs.new_requests(first, 0, seen).collect()) == [1, 2, 5]
+    for _ in range(2):
+        assert sorted(r.request_id for r in jobs.new_requests(second, 1, seen).collect()) == [3, 4]
