@@ -6,10 +6,11 @@
    hash function, such that two documents draw the same one with a
    probability equal to their weighted Jaccard similarity.
 3. Three draws form a band.  Documents that share a band are candidates.
-4. A bucket's members are compared with its smallest member, not with each
-   other.  Where that fails for some member, the whole bucket is divided by
-   every other band, with new centres, so that a bucket crowded by a common
-   passage doesn't hide a true pair.
+4. A bucket's members are first compared with its centre: the text whose bands
+   fall into the largest buckets, as those of a much copied original do.
+   Members that have no link to it elect another centre.  Then all members
+   that are still in different classes are compared with each other, so that
+   every pair of a bucket is either compared or linked by way of others.
 5. Whole texts decide: candidates with a weighted Jaccard similarity of at
    least 0.8 are linked, and linked documents form a class.
 """
@@ -33,6 +34,8 @@ SIMILARITY = 0.8
 BANDS, BAND_DRAWS = 10, 3
 #: Shingles in fewer documents than this share all count as equally rare.
 COMMON_SHARE = 0.01
+#: Centres that a bucket elects before the rest is compared pair by pair.
+ELECTIONS = 2
 #: Shingles and documents counted together before they are merged.
 _CHUNK_SHINGLES, _CHUNK_DOCS = 4_000_000, 400
 
@@ -156,12 +159,12 @@ def shingle_weights(docs: DataFrame, text: str = "text") -> ShingleWeights:
     return ShingleWeights(keys[counted.column("place").to_numpy()], counted.column("n").to_numpy() / max(total, 1))
 
 
-def _candidates(members: DataFrame, salt: Column) -> DataFrame:
-    """Pairs each member of a bucket with the bucket's centre.  ``members``: ``bucket``, ``node``."""
-    order = F.struct(F.xxhash64("node", salt).alias("order"), F.col("node").alias("node"))
-    centres = members.groupBy("bucket").agg(F.min(order).alias("centre"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+def _with_centre(members: DataFrame) -> DataFrame:
+    """Pairs each member of a bucket with the bucket's centre.  ``members``: ``bucket``, ``node``, ``crowd``."""
+    rank = F.struct(F.col("crowd"), F.xxhash64("node").alias("order"), F.col("node").alias("node"))
+    centres = members.groupBy("bucket").agg(F.max(rank).alias("top"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     return (
-        members.join(centres.select("bucket", "centre.node"). withColumnRenamed("node", "centre"), "bucket")
+        members.join(centres.select("bucket", F.col("top.node").alias("centre")), "bucket")
         .filter("node != centre")
         .select("bucket", "centre", "node")
     )
@@ -186,6 +189,41 @@ def _compare(pairs: DataFrame, texts: DataFrame, weights: ShingleWeights, least:
     return cut_lineage(both.mapInArrow(decide, "centre string, node string, alike boolean"))
 
 
+def _linked_nodes(members: DataFrame, texts: DataFrame, weights: ShingleWeights, least: float) -> DataFrame:
+    """``node`` and ``component`` of all nodes with a link to another member of one of their buckets."""
+
+    def compare_new(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.select("centre", "node").distinct()
+        if known is not None:
+            mirrored = known.select(F.col("node").alias("centre"), F.col("centre").alias("node"))
+            pairs = pairs.join(known.select("centre", "node").unionByName(mirrored), ["centre", "node"], "left_anti")
+        return _compare(pairs, texts, weights, least)
+
+    def with_links(compared: DataFrame) -> DataFrame:
+        links = compared.filter("alike").select(F.col("centre").alias("a"), F.col("node").alias("b"))
+        if classes is not None:
+            links = links.unionByName(classes.select(F.col("node").alias("a"), F.col("component").alias("b")))
+        return connected_components(links)
+
+    known = classes = main = None
+    apart = members
+    for _ in range(ELECTIONS):
+        pairs = cut_lineage(_with_centre(apart))
+        compared = compare_new(pairs)
+        classes = with_links(compared)
+        known = compared if known is None else known.unionByName(compared)
+        main = pairs.select("bucket", "centre").distinct() if main is None else main
+        placed = members.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        centres = main.join(classes.withColumnRenamed("node", "centre"), "centre", "left").select(
+            "bucket", F.coalesce("component", "centre").alias("main")
+        )
+        # One end of each pair of different classes is outside the first centre's class.
+        apart = cut_lineage(placed.join(centres, "bucket").filter("component != main").select("bucket", "node", "crowd", "component"))
+    others = placed.select("bucket", F.col("node").alias("centre"), F.col("component").alias("other"))
+    rest = apart.join(others, "bucket").filter("component != other")
+    return with_links(compare_new(rest.select(F.greatest("centre", "node").alias("centre"), F.least("centre", "node").alias("node"))))
+
+
 def near_duplicate_classes(
     docs: DataFrame, text: str = "text", id_column: str = "doc_id", least: float = SIMILARITY
 ) -> DataFrame:
@@ -226,24 +264,17 @@ def near_duplicate_classes(
 
     # From here on equal texts are one node.
     nodes = cut_lineage(rows.groupBy("node").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n"), F.any_value("bands").alias("bands")))
-    members = nodes.select("node", F.explode("bands").alias("bucket"))
-    first = cut_lineage(_candidates(members, F.lit(0)))
-    wanted = first.select("node").unionByName(first.select(F.col("centre").alias("node"))).distinct().join(nodes.select("node", "id"), "node")
+    every = nodes.select("node", F.explode("bands").alias("bucket"))
+    shared = every.join(every.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "bucket")
+    crowds = shared.groupBy("node").agg(F.sum("n").alias("crowd"))
+    members = cut_lineage(shared.select("bucket", "node").join(crowds, "node"))
+    wanted = members.select("node").distinct().join(nodes.select("node", "id"), "node")
     # Node and id together name one copy of each text, so that thousands of copies don't meet in one task.
     named = source.withColumn("id", F.coalesce(F.col("id").cast("string"), F.lit("")))
     wanted = wanted.withColumn("id", F.coalesce(F.col("id").cast("string"), F.lit("")))
     texts = cut_lineage(named.join(wanted, ["node", "id"], "left_semi").dropDuplicates(["node", "id"]).select("node", "text"))
 
-    compared = _compare(first.select("centre", "node").distinct(), texts, weights, least)
-    failed = first.join(compared.filter("not alike"), ["centre", "node"], "left_semi").select("bucket").distinct()
-    crowded = members.join(failed, "bucket", "left_semi")
-    divided = crowded.join(members.withColumnRenamed("bucket", "other"), "node").filter("bucket != other")
-    second = _candidates(divided.select(F.xxhash64("bucket", "other").alias("bucket"), "node"), F.col("bucket"))
-    known = compared.select("centre", "node").unionByName(compared.select(F.col("node").alias("centre"), F.col("centre").alias("node")))
-    compared_again = _compare(second.select("centre", "node").distinct().join(known, ["centre", "node"], "left_anti"), texts, weights, least)
-
-    links = compared.unionByName(compared_again).filter("alike").select(F.col("centre").alias("a"), F.col("node").alias("b"))
-    classes = nodes.join(connected_components(links), "node", "left").select(
+    classes = nodes.join(_linked_nodes(members, texts, weights, least), "node", "left").select(
         "node", "id", "n", F.coalesce("component", "node").alias("component")
     )
     named_classes = classes.groupBy("component").agg(F.min("id").alias("class_id"), F.sum("n").alias("class_size"))

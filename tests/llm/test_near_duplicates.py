@@ -44,6 +44,20 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
     assert got == {i: (min(members[b]), len(members[b])) for i, b in group.items()}
 
 
+def test_copies_edited_in_different_places_share_a_class(spark):
+    rng = random.Random(4)
+    words = [f"w{i}" for i in range(5000)]
+    original = rng.choices(words, k=1000)
+    rows = [(1000 + i, " ".join(rng.choices(words, k=20)), "a") for i in range(800)]
+    for copy in range(400):
+        own = list(original)
+        for place in rng.sample(range(0, 1000, 5), 12) if copy else []:
+            own[place] = f"edit{copy}"
+        rows.append((copy, " ".join(own), "a"))
+    got = {r.doc_id: r.class_size for r in near_duplicate_classes(documents(spark, rows)).collect()}
+    assert got == {i: 400 if i < 400 else 1 for i, _, _ in rows}
+
+
 def test_odd_rows(spark):
     docs = documents(spark, odd_rows()).selectExpr("*", "1 as node", "2 as `key`")
     got = {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()}
