@@ -11,8 +11,10 @@
    Members that have no link to it elect another centre.  Then all members
    that are still in different classes are compared with each other, so that
    every pair of a bucket is either compared or linked by way of others.
-5. Whole texts decide: candidates with a weighted Jaccard similarity of at
-   least 0.8 are linked, and linked documents form a class.
+5. Whole texts decide: candidates with a weighted or a plain Jaccard
+   similarity of at least 0.8 are linked, and linked documents form a class.
+   The plain one keeps a copy in a large group, whose shared shingles are
+   frequent and so weigh less than the copy's own.
 """
 
 from __future__ import annotations
@@ -73,6 +75,14 @@ def similarity(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.n
     return shared / total if total else 1.0
 
 
+def alike(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray], least: float) -> bool:
+    """Whether the weighted or the plain Jaccard similarity reaches ``least``."""
+    if similarity(one, other) >= least:
+        return True
+    shared = len(np.intersect1d(one[0], other[0], assume_unique=True))
+    return shared >= least * (len(one[0]) + len(other[0]) - shared)
+
+
 def _unit(bits: np.ndarray) -> np.ndarray:
     return (bits.astype(np.float32) + np.float32(0.5)) * np.float32(2.0**-32)
 
@@ -177,12 +187,12 @@ def _compare(pairs: DataFrame, texts: DataFrame, weights: ShingleWeights, least:
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, centre_set = None, None
         for batch in batches:
-            alike = []
+            linked = []
             for centre, centre_text, text in zip(*(batch.column(c).to_pylist() for c in ("centre", "centre_text", "text"))):
                 if centre != last:  # pairs of one centre mostly follow each other
                     last, centre_set = centre, table.value.weighted_set(centre_text)
-                alike.append(similarity(centre_set, table.value.weighted_set(text)) >= least)
-            yield pa.RecordBatch.from_arrays([batch.column("centre"), batch.column("node"), pa.array(alike, pa.bool_())], ["centre", "node", "alike"])
+                linked.append(alike(centre_set, table.value.weighted_set(text), least))
+            yield pa.RecordBatch.from_arrays([batch.column("centre"), batch.column("node"), pa.array(linked, pa.bool_())], ["centre", "node", "alike"])
 
     with_text = pairs.select("centre", "node").join(texts, "node")
     both = with_text.join(texts.select(F.col("node").alias("centre"), F.col("text").alias("centre_text")), "centre")
@@ -231,7 +241,7 @@ def near_duplicate_classes(
 
     Returns one row per document: the id column, ``class_id`` (the smallest id
     of its class), ``class_size`` and ``text_md5``.  Documents are linked if the weighted
-    Jaccard similarity of their five-word shingles is at least ``least``; a
+    or plain Jaccard similarity of their five-word shingles is at least ``least``; a
     class holds everything that links connect.
 
     Words are separated by ASCII white space; A-Z equals a-z.  Equal texts

@@ -4,7 +4,7 @@ from collections import defaultdict
 import numpy as np
 
 from gatesift.llm.components import connected_components
-from gatesift.llm.near_duplicates import draws, drop_near_duplicates, near_duplicate_classes, similarity
+from gatesift.llm.near_duplicates import alike, draws, drop_near_duplicates, near_duplicate_classes, similarity
 from gatesift.llm.shingles import mix, shingle_hashes, word_hashes
 from .rows import SCHEMA, documents, odd_rows
 
@@ -18,6 +18,13 @@ def test_draws_agree_as_often_as_sets_are_similar():
     assert abs(equal - similarity((keys, one), (keys, other))) < 0.03
 
 
+def test_frequent_shingles_do_not_part_near_copies():
+    keys = np.arange(1080, dtype=np.uint64)
+    weights = np.where(keys < 920, 1.24, 2).astype(np.float32)  # the shared ones are in a third of all documents
+    one, other = (keys[:1000], weights[:1000]), (np.r_[keys[:920], keys[1000:]], np.r_[weights[:920], weights[1000:]])
+    assert similarity(one, other) < 0.8 and alike(one, other, 0.8) and not alike(one, other, 0.86)
+
+
 def test_words_and_shingles():
     assert len(word_hashes(" a  b\tc\n")) == 3 and len(shingle_hashes("")) == 0
     assert len(shingle_hashes("one two")) == 1 and len(shingle_hashes("a b c d e f")) == 2
@@ -51,7 +58,7 @@ def test_copies_edited_in_different_places_share_a_class(spark):
     rows = [(1000 + i, " ".join(rng.choices(words, k=20)), "a") for i in range(800)]
     for copy in range(400):
         own = list(original)
-        for place in rng.sample(range(0, 1000, 5), 12) if copy else []:
+        for place in rng.sample(range(0, 1000, 5), 12 + copy % 2 * 4) if copy else []:
             own[place] = f"edit{copy}"
         rows.append((copy, " ".join(own), "a"))
     got = {r.doc_id: r.class_size for r in near_duplicate_classes(documents(spark, rows)).collect()}
