@@ -24,7 +24,8 @@ ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1
 CARD = r"(?<![\d\-])\d(?:[ \-]?\d){12,18}(?![\d\-])"
 PHONE = r"(?<![\d\w])(?:\+\d{1,3}[ .\-]?)?(?:\(\d{3}\)[ .\-]?|\d{3}[ .\-])\d{3}[ .\-]\d{4}(?!\d)|(?<![\w])\+\d{1,3}(?:[ .\-]?\d{2,4}){3,4}(?!\d)"
 ACCESS_KEY = r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b"
-SECRET = r"""(?<=\b(?:password|passwd|pwd|token|secret|api_key)\s{0,2}[=:]\s{0,2}["']?)[^\s"']{8,}"""
+#: The key word may end a longer name (DB_PASSWORD, access_token) and stand in quotes.
+SECRET = r"""(?<=[=:\s"'])(?<=(?i:password|passwd|pwd|token|secret|api_key)["']?\s{0,2}[=:]\s{0,2}["']?)[^\s"']{8,}"""
 #: A name follows a form of address, with at most one other name between.
 NAME = rf"\p{{Lu}}(?<=\b(?:{MALE}|{FEMALE})\.?\s(?:\p{{Lu}}\p{{Ll}}{{1,30}}\s)?\p{{Lu}})\p{{Ll}}+"
 PRIVATE = "|".join(f"(?:{p})" for p in (EMAIL, ADDRESS, CARD, PHONE, ACCESS_KEY, SECRET, NAME))

@@ -97,3 +97,14 @@ def test_surrogates(spark):
     assert one.split(", ")[1].lower() == two.split()[1].lower() and one.split(", ")[2][-8:] == two.split()[3][-9:-1]
     assert "1234567890123456" in two
     assert replace_private_data(spark.createDataFrame([], SCHEMA), "key").count() == 0
+
+
+def test_secrets_after_any_form_of_key_word(spark):
+    # All secrets here are made up for the test.
+    forms = ['TOKEN = "{}"', "access_token={}", "DB_PASSWORD={}", '{{"password": "{}"}}', "'api_key':'{}'", "Secret: {}", "pwd={}"]
+    rows = [(i, form.format(f"9233A8EC{i}x"), "a") for i, form in enumerate(forms)]
+    got = {r.doc_id: r for r in replace_private_data(documents(spark, rows), "key").collect()}
+    for i, form in enumerate(forms):
+        start, end = form.format("|").split("|")
+        assert got[i].n_replaced == 1 and "9233A8EC" not in got[i].text
+        assert got[i].text.startswith(start) and got[i].text.endswith(end)
