@@ -105,6 +105,11 @@ def _shrunk(groups: DataFrame, parent: Column, name: str) -> DataFrame:
     return groups.withColumn(name, parent + share * (F.col("mean") - parent))
 
 
+def _row_key(text: str, id_column: str) -> Column:
+    """Tells rows apart that share an id or have none."""
+    return F.struct(F.col(id_column).alias("id"), F.md5(whole_text(text)).alias("md5"))
+
+
 def score_quality(
     docs: DataFrame,
     labels: DataFrame,
@@ -130,6 +135,16 @@ def score_quality(
     own.  Without any labels all documents are kept.  An empty table gives an empty result.
     """
 
+    scores = _scored_rows(docs, labels, text, id_column, host, path, label, threshold, max_labelled)
+    return scores.select(F.col("key.id").alias(id_column), "text_score", "host_share", "path_share", "quality", "kept")
+
+
+def _scored_rows(
+    docs: DataFrame, labels: DataFrame, text: str = "text", id_column: str = "doc_id", host: str = "source", path: str = "lang",
+    label: str = "quality", threshold: float = 0.5, max_labelled: int = MAX_LABELLED,
+) -> DataFrame:
+    """The scores of ``score_quality``, with the row's ``key`` in place of its id."""
+
     @F.pandas_udf("array<double>")
     def measure(texts: pd.Series) -> pd.Series:
         return texts.map(text_features)
@@ -137,13 +152,14 @@ def score_quality(
     features = cut_lineage(
         docs.select(
             F.col(id_column).alias("id"),
+            _row_key(text, id_column).alias("key"),
             F.col(host).cast("string").alias("host"),
             F.col(path).cast("string").alias("path"),
             measure(whole_text(text)).alias("features"),
         )
     )
     odds = classifier_odds(features, labels, id_column, label, max_labelled)
-    scored = features.select("id", "host", "path", odds.alias("odds")).withColumn("score", 1 / (1 + F.exp(-F.col("odds"))))
+    scored = features.select("key", "host", "path", odds.alias("odds")).withColumn("score", 1 / (1 + F.exp(-F.col("odds"))))
 
     stats = [F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean"), (F.var_pop("score") * F.count(F.lit(1))).alias("within")]
     overall = F.lit(scored.agg(F.avg("score")).first()[0] or 0.0)
@@ -158,7 +174,7 @@ def score_quality(
         scored.join(paths, same_host & F.col("path").eqNullSafe(F.col("of_path")))
         .withColumn("quality", 1 / (1 + F.exp(-combined)))
         .select(
-            F.col("id").alias(id_column), F.col("score").alias("text_score"), "host_share", "path_share", "quality",
+            "key", F.col("score").alias("text_score"), "host_share", "path_share", "quality",
             (F.col("quality") >= threshold).alias("kept"),
         )
     )
@@ -167,11 +183,11 @@ def score_quality(
 def good_documents(docs: DataFrame, labels: DataFrame, text: str = "text", id_column: str = "doc_id", **options: object) -> DataFrame:
     """The rows of ``docs`` that ``score_quality`` keeps.
 
-    Rejected ids are few, so they are what is looked up.  If rows share an id,
-    all of them go when one is rejected; rows without an id stay.
+    Rejected rows are few, so they are what is looked up, by id and text.
     """
-    rejected = score_quality(docs, labels, text, id_column, **options).filter("not kept").select(F.col(id_column)).distinct()
-    return docs.join(cut_lineage(rejected), id_column, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    rejected = _scored_rows(docs, labels, text, id_column, **options).filter("not kept").select(F.col("key").alias("of")).distinct()
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), _row_key(text, id_column).alias("key"))
+    return keyed.join(cut_lineage(rejected), F.col("key").eqNullSafe(F.col("of")), "left_anti").select("row.*")
 
 
 def read_labels(spark: SparkSession, folder: str) -> DataFrame:
