@@ -178,11 +178,37 @@ def _in_format(value: Column, kind: Column, surrogate: Column) -> Column:
     )
 
 
+def _with_mentions(parts: DataFrame) -> DataFrame:
+    """Replaces the detected ``names`` where they stand alone in ``around``, and adds ``n_mentions``.
+
+    A name left beside its surrogate would give it away.  If a name has two
+    surrogates in a text (as a given name and as a surname), the first one is taken.
+    """
+    known = F.transform("names", lambda c: c["name"])
+    whole_word = F.concat(F.lit(r"(?<![\p{L}\p{N}_])(?:"), F.array_join(known, "|"), F.lit(r")(?![\p{L}\p{N}_])"))
+    parts = parts.withColumn("whole_word", F.when(F.size("names") > 0, whole_word)).withColumn("known", known)
+
+    def replaced(piece: Column) -> Column:
+        found = F.regexp_extract_all(piece, F.col("whole_word"), F.lit(0))
+        new = F.transform(found, lambda name: F.get("names", (F.array_position(F.col("known"), name) - 1).cast("int"))["new"])
+        glued = F.zip_with(F.split(piece, F.col("whole_word"), -1), new, lambda before, name: F.concat(before, F.coalesce(name, F.lit(""))))
+        return F.array_join(glued, "")
+
+    def counted(total: Column, piece: Column) -> Column:
+        return total + F.size(F.regexp_extract_all(piece, F.col("whole_word"), F.lit(0)))
+
+    named = F.col("whole_word").isNotNull()
+    return parts.withColumn("n_mentions", F.when(named, F.aggregate("around", F.lit(0), counted)).otherwise(0)).withColumn(
+        "around", F.when(named, F.transform("around", replaced)).otherwise(F.col("around"))
+    )
+
+
 def replace_private_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """Replaces e-mail and network addresses, phone and card numbers, keys, passwords and names after a form of address.
 
     Returns the columns of ``docs`` with the text changed, and ``n_replaced``.
     The same value, however it is written, has the same surrogate everywhere.
+    A name found once in a text is replaced wherever else it stands in it as a whole word.
 
     A null text stays null.  Long numbers without a valid check digit stay.
     An empty table gives an empty result.
@@ -198,13 +224,19 @@ def replace_private_data(docs: DataFrame, key: str, text: str = "text") -> DataF
         .select("digest", "place", "found.*").filter(F.col("kind").isNotNull())
     )
     named = values.join(surrogate_table(values, key), ["kind", "canon"]).select(
-        "digest", F.struct(F.col("place"), _in_format(F.col("value"), F.col("kind"), F.col("surrogate")).alias("new")).alias("change")
+        "digest",
+        F.struct(
+            F.col("place"), _in_format(F.col("value"), F.col("kind"), F.col("surrogate")).alias("new"),
+            F.when(F.col("kind").isin("male", "female", "surname"), F.col("value")).alias("name"),
+        ).alias("change"),
     )
     changes = named.groupBy("digest").agg(F.collect_set("change").alias("changes"))  # once per distinct text
     joined = marked.join(changes, "digest", "left")
-    by_place = F.map_from_entries("changes")
+    by_place = F.map_from_entries(F.transform("changes", lambda c: F.struct(c["place"], c["new"])))
+    names = F.array_sort(F.filter("changes", lambda c: c["name"].isNotNull()))
     around, matches = F.split("text", PRIVATE, -1), F.regexp_extract_all(F.col("text"), F.lit(PRIVATE), F.lit(0))
-    parts = joined.select("row", "text", "changes", by_place.alias("new"), around.alias("around"), matches.alias("matches"))
+    parts = joined.select("row", "text", "changes", by_place.alias("new"), names.alias("names"), around.alias("around"), matches.alias("matches"))
+    parts = _with_mentions(parts)
     rebuilt = F.array_join(
         F.zip_with(
             "around", F.transform("matches", lambda value, i: F.coalesce(F.element_at("new", i), value)),
@@ -213,8 +245,8 @@ def replace_private_data(docs: DataFrame, key: str, text: str = "text") -> DataF
     )
     changed = parts.select(
         "row", F.when(F.col("changes").isNull(), F.col("text")).otherwise(rebuilt).alias("text"),
-        F.coalesce(F.size("changes"), F.lit(0)).alias("n_replaced"),
-    ).withColumn("n_replaced", F.greatest("n_replaced", F.lit(0)))
+        (F.greatest(F.coalesce(F.size("changes"), F.lit(0)), F.lit(0)) + F.col("n_mentions")).alias("n_replaced"),
+    )
     result = plain.unionByName(changed)
     return result.select(*[F.col("text").alias(c) if c == text else F.col("row").getField(c).alias(c) for c in columns], "n_replaced")
 

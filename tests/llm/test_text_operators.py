@@ -108,3 +108,13 @@ def test_secrets_after_any_form_of_key_word(spark):
         start, end = form.format("|").split("|")
         assert got[i].n_replaced == 1 and "9233A8EC" not in got[i].text
         assert got[i].text.startswith(start) and got[i].text.endswith(end)
+
+
+def test_other_mentions_of_a_name_change_too(spark):
+    # The people are made up for the test.
+    rows = [(1, "Smith? Mrs Anna Smith called. Smith said that Anna's Smithy, not Smith, is shut.", "a"), (2, "Smith is a trade.", "a"),
+            (3, "Mr Paul Paul met Paul: yes.", "a")]
+    got = {r.doc_id: r for r in replace_private_data(documents(spark, rows), "key").collect()}
+    given, surname = got[1].text.split()[2:4]
+    assert got[1].text == f"{surname}? Mrs {given} {surname} called. {surname} said that {given}'s Smithy, not {surname}, is shut."
+    assert got[1].n_replaced == 6 and got[2].text == rows[1][1] and got[3].n_replaced == 3 and "Smith" not in (given, surname)
