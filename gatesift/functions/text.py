@@ -51,17 +51,22 @@ def normalize_payload(c: Column | str) -> Column:
     return F.translate(F.replace(F.coalesce(col_of(c), F.lit("")), F.lit(BOM), F.lit("")), "\r\n", "  ")
 
 
+# Each valid UTF-8 sequence, with one character standing for each byte.
+_VALID_BYTES = (
+    r"[\x00-\x7F]++|[\xC2-\xDF][\x80-\xBF]|\xE0[\xA0-\xBF][\x80-\xBF]|[\xE1-\xEC\xEE\xEF][\x80-\xBF]{2}|\xED[\x80-\x9F][\x80-\xBF]"
+    r"|\xF0[\x90-\xBF][\x80-\xBF]{2}|[\xF1-\xF3][\x80-\xBF]{3}|\xF4[\x80-\x8F][\x80-\xBF]{2}"
+)
+
+
 def decode_utf8_dropping_invalid(b: Column | str) -> Column:
     """Bytes to text with every byte outside a valid UTF-8 sequence dropped.
 
-    Valid lines are cast as they are.  Lines with bad bytes are repaired with
-    ``make_valid_utf8`` and the replacement marks it inserts are removed; a
-    genuine U+FFFD on such a line is removed too.
+    Valid lines are cast as they are; the others are searched byte by byte.
     """
     as_text = col_of(b).cast("string")
-    return F.when(F.is_valid_utf8(as_text), as_text).otherwise(
-        F.replace(F.make_valid_utf8(as_text), F.lit("\ufffd"), F.lit(""))
-    )
+    by_byte = F.decode(col_of(b).cast("binary"), "ISO-8859-1")
+    kept = F.encode(F.regexp_replace(by_byte, f"(?s)({_VALID_BYTES})|.", "$1"), "ISO-8859-1")
+    return F.when(F.is_valid_utf8(as_text), as_text).otherwise(kept.cast("string"))
 
 
 def percent_decode(c: Column | str) -> Column:
