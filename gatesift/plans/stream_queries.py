@@ -83,10 +83,9 @@ def stream_blocklist(spark: SparkSession, sf_dir: str) -> DataFrame:
 def merge_blocklist_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     out = _verdict_out(spark, sf_dir)
     base = _run_dir(spark, sf_dir, "stream-merge")
-    q = jobs.start_blocklist_merge(jobs.verdict_stream(spark, out, FILES_PER_DROP),
-                                   read_table(spark, sf_dir, "ip_allowlist"), f"{base}/table", f"{base}/checkpoint")
+    q = jobs.start_blocklist_merge(out, read_table(spark, sf_dir, "ip_allowlist"), f"{base}/table", f"{base}/checkpoint", FILES_PER_DROP)
     jobs.wait_all([q])
-    return jobs.read_latest(spark, f"{base}/table", jobs.MERGE_SCHEMA)
+    return jobs.read_blocklist(spark, f"{base}/table")
 
 
 def stream_rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

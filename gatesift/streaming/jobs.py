@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gatesift.operators import detection, rule_matching
 from gatesift.operators.candidates import explode_candidates, with_candidates
+from gatesift.operators.features import sized_for_join
 from gatesift.sources import proxy_log
 from gatesift.sources.rules import Rule, active_rule_list, quarantined_rules
 from gatesift.sources.tables import SCHEMAS
@@ -49,14 +50,16 @@ def log_line_stream(spark: SparkSession, folder: str, files_per_batch: int | Non
 
 
 def new_requests(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
-    """The requests of a batch that no earlier batch had, one row each; notes their ids in the table ``seen``."""
-    day = F.coalesce(F.date_format("received_at", "yyyy-MM-dd"), F.lit("none"))
-    rows = batch.dropDuplicates(["request_id"]).withColumn("_day", day)
-    days = [r["_day"] for r in rows.select("_day").distinct().collect()]
+    """The requests of a batch that no earlier batch had, one row each; notes their ids in the table ``seen``.
+
+    The result is persisted: the caller releases it once the batch is written.
+    """
+    day = F.coalesce(F.date_format("received_at", "yyyy-MM-dd"), F.lit("none")).alias("day")
+    days = [r["day"] for r in batch.select(day).distinct().collect()]
     earlier = sinks.seen_ids(batch.sparkSession, seen, days, batch_id)
-    fresh = rows.join(earlier, "request_id", "left_anti").persist()
-    sinks.note_ids(fresh.select("request_id", F.col("_day").alias("day")), seen, batch_id)
-    return fresh.drop("_day")
+    fresh = batch.dropDuplicates(["request_id"]).join(earlier, "request_id", "left_anti").persist()
+    sinks.note_ids(fresh.select("request_id", day), seen, batch_id)
+    return fresh
 
 
 def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -74,10 +77,13 @@ def start_request_verdicts(stream: DataFrame, detectors: list[detection.Detector
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        requests = with_candidates(new_requests(batch, batch_id, f"{checkpoint}-seen"))
-        scores = detection.score_candidates(detection.candidate_terms(explode_candidates(requests)), detectors)
-        verdicts = detection.request_verdicts(requests, scores).drop("location")
-        sinks.write_batch(verdicts, out, batch_id)
+        fresh = new_requests(batch, batch_id, f"{checkpoint}-seen")
+        try:
+            requests = with_candidates(fresh)
+            scores = detection.score_candidates(detection.candidate_terms(explode_candidates(requests)), detectors)
+            sinks.write_batch(detection.request_verdicts(requests, scores).drop("location"), out, batch_id)
+        finally:
+            fresh.unpersist()
 
     return _run(stream.writeStream.foreachBatch(handle), checkpoint, available_now)
 
@@ -92,11 +98,14 @@ def start_rule_verdicts(stream: DataFrame, rule_file: DataFrame, out: str, log_o
     rules = active_rule_list(rule_file)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        requests = with_candidates(new_requests(batch, batch_id, f"{checkpoint}-seen"))
-        verdicts = rule_matching.rule_verdicts_by_row(requests, rules).persist()
-        sinks.write_batch(verdicts, out, batch_id)
-        sinks.write_batch(rule_matching.log_lines(verdicts), log_out, batch_id)
-        verdicts.unpersist()
+        fresh = new_requests(batch, batch_id, f"{checkpoint}-seen")
+        verdicts = rule_matching.rule_verdicts_by_row(with_candidates(fresh), rules).persist()
+        try:
+            sinks.write_batch(verdicts, out, batch_id)
+            sinks.write_batch(rule_matching.log_lines(verdicts), log_out, batch_id)
+        finally:
+            verdicts.unpersist()
+            fresh.unpersist()
 
     return _run(stream.writeStream.foreachBatch(handle), checkpoint, available_now)
 
@@ -107,38 +116,47 @@ def start_blocklist(verdicts: DataFrame, allowlist: DataFrame, out: str, checkpo
 
     The state holds one entry per listed address and is never evicted.
     """
-    entries = F.broadcast(detection.allowlist_entries(allowlist))
+    entries = sized_for_join(detection.allowlist_entries(allowlist))
     offenders = (verdicts.filter((F.col("action") == detection.BLOCKED) & F.col("src_ip").isNotNull())
                  .select("src_ip").join(entries, "src_ip", "left_anti").dropDuplicates(["src_ip"]))
     writer = offenders.writeStream.format("parquet").option("path", out).outputMode("append")
     return _run(writer, checkpoint, available_now)
 
 
-def merge_blocked(current: DataFrame, batch_verdicts: DataFrame, allowlist: DataFrame) -> DataFrame:
-    """Upsert one batch of verdicts into (src_ip, first_blocked, last_blocked, blocked_requests)."""
-    entries = F.broadcast(detection.allowlist_entries(allowlist))
-    blocked = batch_verdicts.filter((F.col("action") == detection.BLOCKED) & F.col("src_ip").isNotNull())
-    delta = blocked.join(entries, "src_ip", "left_anti").groupBy("src_ip").agg(
-        F.min("ts").alias("f"), F.max("ts").alias("l"), F.count_distinct("request_id").alias("n"))
-    merged = current.join(delta, "src_ip", "full")
-    return merged.select(
-        "src_ip",
-        F.least("first_blocked", "f").alias("first_blocked"),
-        F.greatest("last_blocked", "l").alias("last_blocked"),
-        (F.coalesce("blocked_requests", F.lit(0)) + F.coalesce("n", F.lit(0))).cast("long").alias("blocked_requests"),
-    )
+def blocked_by_batch(verdicts: DataFrame, allowlist: DataFrame) -> DataFrame:
+    """What each batch of verdicts adds to the blocklist: ``MERGE_SCHEMA`` and ``batch_id``."""
+    entries = sized_for_join(detection.allowlist_entries(allowlist))
+    blocked = verdicts.filter((F.col("action") == detection.BLOCKED) & F.col("src_ip").isNotNull())
+    return blocked.join(entries, "src_ip", "left_anti").groupBy("batch_id", "src_ip").agg(
+        F.min("ts").alias("first_blocked"), F.max("ts").alias("last_blocked"), F.count_distinct("request_id").alias("blocked_requests"))
 
 
-def start_blocklist_merge(verdicts: DataFrame, allowlist: DataFrame, table: str, checkpoint: str,
+def start_blocklist_merge(verdicts: str, allowlist: DataFrame, table: str, checkpoint: str, files_per_batch: int | None = None,
                           available_now: bool = True) -> StreamingQuery:
-    """Merge each verdict batch into a versioned blocklist table; a replayed batch rebuilds its own version."""
+    """Keeps a blocklist with first and last block times and hit counts (see ``read_blocklist``).
+
+    ``verdicts`` is the folder that ``start_request_verdicts`` writes.  Its new files
+    only tell which verdict batches have come; each of these is read whole, and what it
+    adds is stored under its own number.  A verdict batch that is written again
+    so replaces its own share and changes nothing, and a batch costs as much as it holds.
+    """
+    spark = allowlist.sparkSession
+    arrivals = verdict_stream(spark, verdicts, files_per_batch).select(sinks.batch_of("_metadata.file_path").alias("batch_id"))
+
+    def handle(batch: DataFrame, _: int) -> None:
+        ids = [r["batch_id"] for r in batch.distinct().collect()]  # at most one for each file of the trigger
+        if ids:
+            sinks.write_shares(blocked_by_batch(sinks.read_numbered(spark, verdicts, VERDICT_SCHEMA, ids), allowlist), table)
+
+    return _run(arrivals.writeStream.foreachBatch(handle), checkpoint, available_now)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        current = sinks.latest_version(spark, table, MERGE_SCHEMA, before=batch_id)
-        sinks.write_version(merge_blocked(current, batch, allowlist), table, batch_id)
 
-    return _run(verdicts.writeStream.foreachBatch(handle), checkpoint, available_now)
+def read_blocklist(spark: SparkSession, table: str) -> DataFrame:
+    """The merged blocklist: ``src_ip``, ``first_blocked``, ``last_blocked`` and ``blocked_requests``."""
+    shares = sinks.read_batches(spark, table, MERGE_SCHEMA)
+    return shares.groupBy("src_ip").agg(
+        F.min("first_blocked").alias("first_blocked"), F.max("last_blocked").alias("last_blocked"),
+        F.sum("blocked_requests").alias("blocked_requests"))
 
 
 def start_hourly_attack_counts(stream: DataFrame, rules: list[Rule], out: str, late_out: str, checkpoint: str,
@@ -170,7 +188,11 @@ def start_hourly_attack_counts(stream: DataFrame, rules: list[Rule], out: str, l
     q_counts = _run(counts.writeStream.outputMode("update").foreachBatch(upsert), f"{checkpoint}/counts", available_now)
 
     def set_aside(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(new_requests(batch, batch_id, f"{checkpoint}/late-seen"), late_out, batch_id)
+        fresh = new_requests(batch, batch_id, f"{checkpoint}/late-seen")
+        try:
+            sinks.write_batch(fresh, late_out, batch_id)
+        finally:
+            fresh.unpersist()
 
     q_late = _run(stream.filter(late).writeStream.foreachBatch(set_aside), f"{checkpoint}/late", available_now)
     return [q_counts, q_late]

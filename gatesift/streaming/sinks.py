@@ -9,7 +9,7 @@ so replaying batch k rebuilds the same version k.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -48,6 +48,21 @@ def read_batches(spark: SparkSession, table: str, schema: str, before: int | Non
     return spark.read.schema(schema).parquet(*[f"{table}/batch_id={i}" for i in ids])
 
 
+def batch_of(path: str) -> Column:
+    """The batch that wrote a file, from the file's path."""
+    return F.regexp_extract(path, r"/batch_id=(\d+)/", 1).cast("long")
+
+
+def read_numbered(spark: SparkSession, table: str, schema: str, ids: list[int]) -> DataFrame:
+    """The rows of some batches, with their ``batch_id``."""
+    return spark.read.schema(schema).parquet(*[f"{table}/batch_id={i}" for i in ids]).withColumn("batch_id", batch_of("_metadata.file_path"))
+
+
+def write_shares(rows: DataFrame, table: str) -> None:
+    """Stores rows under their ``batch_id``, replacing what the same batches stored before."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(table)
+
+
 def note_ids(ids: DataFrame, table: str, batch_id: int) -> None:
     """Adds a batch's ``request_id`` by ``day``; a replay replaces its own earlier attempt."""
     ids.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(

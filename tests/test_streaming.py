@@ -1,12 +1,13 @@
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gatesift.operators import detection
-from gatesift.plans import screening_queries
+from gatesift.plans import screening_queries, stream_queries
 from gatesift.sources.rules import quarantined_rules
 from gatesift.sources.tables import read_table
-from gatesift.streaming import jobs
+from gatesift.streaming import jobs, sinks
 
 
 def _drops(df, n):
@@ -44,26 +45,41 @@ def test_verdict_stream_equals_batch_across_restart(spark, sf_small, tmp_path):
     assert listed == sorted(r.src_ip for r in detection.request_blocklist(batch, allow).collect())
 
     m_out, m_ckpt = str(tmp_path / "merged"), str(tmp_path / "m_checkpoint")
-    jobs.wait_all([jobs.start_blocklist_merge(jobs.verdict_stream(spark, out, 1), allow, m_out, m_ckpt)])
-    merged = jobs.read_latest(spark, m_out, jobs.MERGE_SCHEMA)
+    jobs.wait_all([jobs.start_blocklist_merge(out, allow, m_out, m_ckpt, 1)])
+    merged = jobs.read_blocklist(spark, m_out)
     blocked = batch.filter("action = 'BLOCKED' AND src_ip IS NOT NULL").join(
         detection.allowlist_entries(allow), "src_ip", "left_anti")
     expected = blocked.groupBy("src_ip").agg(F.min("ts"), F.max("ts"), F.count(F.lit(1)))
     assert sorted(tuple(r) for r in merged.collect()) == sorted(tuple(r) for r in expected.collect())
 
 
-def test_merge_is_idempotent_for_a_replayed_batch(spark, tmp_path):
-    from gatesift.streaming import sinks
-
+def test_a_verdict_batch_that_is_written_again_changes_nothing(spark, tmp_path):
     allow = spark.createDataFrame([("d", ["9.9.9.9"])], "list_name string, whitelisted_ips array<string>")
-    batch = spark.createDataFrame([(1, "2026-03-01 00:00:00", "1.1.1.1", "BLOCKED"), (2, "2026-03-01 01:00:00", "1.1.1.1", "BLOCKED"),
-                                   (3, "2026-03-01 02:00:00", "9.9.9.9", "BLOCKED")],
-                                  "request_id long, ts string, src_ip string, action string").withColumn("ts", F.to_timestamp("ts"))
-    table = str(tmp_path / "t")
-    for _ in range(2):
-        current = sinks.latest_version(spark, table, jobs.MERGE_SCHEMA, before=0)
-        sinks.write_version(jobs.merge_blocked(current, batch, allow), table, 0)
-    assert [tuple(r)[::3] for r in jobs.read_latest(spark, table, jobs.MERGE_SCHEMA).collect()] == [("1.1.1.1", 2)]
+    out, table, checkpoint = (str(tmp_path / name) for name in ("verdicts", "table", "checkpoint"))
+
+    def write(batch_id, *rows):
+        found = [(i, f"2026-03-01 0{i}:00:00", ip, "BLOCKED") for i, ip in rows]
+        verdicts = spark.createDataFrame(found, "request_id long, ts string, src_ip string, action string").withColumn("ts", F.to_timestamp("ts"))
+        sinks.write_batch(verdicts.selectExpr("*", "null as attack_type", "null as payload", "400 as status").to(
+            StructType.fromDDL(jobs.VERDICT_SCHEMA)), out, batch_id)
+        jobs.wait_all([jobs.start_blocklist_merge(out, allow, table, checkpoint)])
+        return {r.src_ip: (r.first_blocked.hour, r.last_blocked.hour, r.blocked_requests) for r in jobs.read_blocklist(spark, table).collect()}
+
+    first = [(1, "1.1.1.1"), (2, "1.1.1.1"), (3, "9.9.9.9")]
+    assert write(0, *first) == {"1.1.1.1": (1, 2, 2)}
+    both = {"1.1.1.1": (1, 5, 3), "2.2.2.2": (4, 4, 1)}
+    assert write(1, (4, "2.2.2.2"), (5, "1.1.1.1")) == both
+    assert write(0, *first) == both
+
+
+def test_hourly_stream_equals_batch(spark, sf_small):
+    streamed = stream_queries.stream_hourly_attack_counts(spark, sf_small)
+    verdicts = screening_queries.screen_requests_with_rules(spark, sf_small)
+    received = read_table(spark, sf_small, "http_requests").dropDuplicates(["request_id"]).select("request_id", "received_at")
+    on_time = verdicts.join(received, "request_id").filter(
+        (F.unix_micros("received_at") - F.unix_micros("ts") <= 2 * 3_600_000_000) & (F.col("action") == "BLOCKED"))
+    expected = on_time.groupBy(F.window("ts", "1 hour").start.alias("window_start"), "rule_type").agg(F.count(F.lit(1)).alias("blocked"))
+    assert sorted(tuple(r) for r in streamed.collect()) == sorted(tuple(r) for r in expected.collect())
 
 
 def test_rule_and_log_streams_equal_batch(spark, sf_small, tmp_path):
@@ -73,7 +89,9 @@ def test_rule_and_log_streams_equal_batch(spark, sf_small, tmp_path):
         d.write.mode("append").parquet(landing)
     rules = read_table(spark, sf_small, "waf_rules")
     out, log_out, ckpt = str(tmp_path / "rv"), str(tmp_path / "log"), str(tmp_path / "ck")
+    held = set(spark.sparkContext._jsc.getPersistentRDDs())
     jobs.wait_all([jobs.start_rule_verdicts(jobs.request_stream(spark, landing, 1), rules, out, log_out, str(tmp_path / "bad_rules"), ckpt)])
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= held  # no batch stays in memory
     streamed = jobs.read_verdicts(spark, out, jobs.RULE_VERDICT_SCHEMA)
     batch = screening_queries.screen_requests_with_rules(spark, sf_small)
     assert sorted(map(tuple, streamed.collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
