@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gatesift.functions.labels import attack_label, lenient_label
 from gatesift.functions.text import strip_ws
 from gatesift.operators.ordering import dense_index, first_by
+from gatesift.session import cut_lineage
 
 
 def coerce_binary_labels(samples: DataFrame) -> DataFrame:
@@ -52,6 +53,28 @@ def training_rows_xss(samples: DataFrame, min_rows: int = 10) -> DataFrame:
     return rows
 
 
+def resolve_columns(table: DataFrame, names: tuple[str, ...] = ("payload", "is_malicious")) -> list[str]:
+    """The columns with these names, ignoring case; unless all are there, the first ones of the table."""
+    known = {c.lower(): c for c in reversed(table.columns)}
+    found = [known[name] for name in names if name in known]
+    if len(found) < len(names):
+        found = table.columns[: len(names)]
+    if len(found) < len(names):
+        raise ValueError(f"needs the columns {', '.join(names)}, or as many columns")
+    return found
+
+
+def training_rows_from_text(table: DataFrame) -> DataFrame:
+    """Training rows of a table of texts, such as a headed CSV (see ``resolve_columns``).
+
+    Rows are ordered by the column ``index``, if it holds whole numbers, else as they come.
+    """
+    payload, label = resolve_columns(table)
+    order = next((F.col(f"`{c}`").try_cast("long") for c in table.columns if c.lower() == "index"), F.monotonically_increasing_id())
+    rows = table.select(order.alias("sample_id"), F.col(f"`{payload}`").alias("payload"), F.col(f"`{label}`").alias("_label"))
+    return clean_training_rows(cut_lineage(rows).select("sample_id", "payload", lenient_label("_label").alias("label")))
+
+
 def class_balance(rows: DataFrame) -> DataFrame:
     """(label, n, share) per label value present.
 
