@@ -73,8 +73,8 @@ def count_windows(texts: list[str], longest: int) -> tuple[pa.Array, np.ndarray]
     return pc.binary_join_element_wise(*parts, pa.scalar(b"", pa.binary())).cast(pa.string()), counts
 
 
-def phrase_counts(docs: DataFrame, longest: int = 3, text: str = "text", lang: str = "lang") -> DataFrame:
-    """How often each phrase of up to ``longest`` words comes in each language.
+def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 1, text: str = "text", lang: str = "lang") -> DataFrame:
+    """How often each phrase of up to ``longest`` words comes in each language, if at least ``least`` times.
 
     Returns ``lang``, ``words`` (the length), ``phrase`` and ``n``; a row with
     no words and an empty phrase holds the number of all words of a language.
@@ -102,20 +102,20 @@ def phrase_counts(docs: DataFrame, longest: int = 3, text: str = "text", lang: s
         yield from counted()
 
     longer = rows.mapInArrow(windows, "lang string, window string, n long").groupBy("lang", "window").agg(F.sum("n").alias("n"))
-    starts = [F.substring_index("window", " ", k) for k in range(1, longest)]
-    names = [f"start{k}" for k in range(1, longest)]
+    names = [f"word{k}" for k in range(1, longest)]  # an empty word where a window is shorter
     sums = (
-        longer.select("lang", "n", *[s.alias(name) for s, name in zip(starts, names)])
+        longer.select("lang", "n", *[F.split_part("window", F.lit(" "), F.lit(k)).alias(name) for k, name in enumerate(names, 1)])
         .rollup("lang", *names).agg(F.sum("n").alias("n"), F.grouping_id().alias("level"))
-        .filter(F.col("lang").isNotNull())
     )
-    # Each prefix that a rollup level leaves out sets one more bit of its number.
-    length = F.lit(longest - 1) - F.length(F.replace(F.bin("level"), F.lit("0"), F.lit("")))
-    shorter = sums.select("lang", length.cast("int").alias("words"), F.coalesce(*reversed(names), F.lit("")).alias("phrase"), "n")
+    # Each word that a level leaves out sets one more bit of its number.
+    size = F.lit(longest - 1) - F.bit_count("level")
+    shorter = sums.select("lang", size.cast("int").alias("words"), F.concat_ws(" ", *names).alias("phrase"), "n")
     whole = longer.select("lang", F.lit(longest).alias("words"), F.col("window").alias("phrase"), "n")
-    spaces = F.length("phrase") - F.length(F.replace(F.col("phrase"), F.lit(" "), F.lit("")))
-    # A padded window has fewer words than its level, where it would count again.
-    return shorter.unionByName(whole).filter((F.col("words") == 0) | (spaces + 1 == F.col("words")))
+    # Written before any other filter, so that both halves read the same shuffle.
+    counts = cut_lineage(shorter.unionByName(whole).filter((F.col("words") <= 0) | (F.col("n") >= least)))
+    # A short window reaches all levels, but is a phrase of its own length only.
+    full = F.size(F.split(F.rtrim("phrase"), " ")) == F.col("words")
+    return counts.filter(F.col("lang").isNotNull() & ((F.col("words") == 0) | full))
 
 
 def collocations(
@@ -137,7 +137,7 @@ def collocations(
     language is ``und``.  Repeated rows count each time.  An empty table gives an empty result.
     """
     # Parts come at least as often as the whole phrase, so rarer ones are never looked up.
-    counts = cut_lineage(phrase_counts(docs, longest, text, lang).filter((F.col("words") == 0) | (F.col("n") >= least)))
+    counts = phrase_counts(docs, longest, least, text, lang)
     candidates = counts.filter("words > 1").select("lang", "words", "phrase", F.col("n").alias("a"))
     gap = F.explode(F.sequence(F.lit(1), F.col("words") - 1)).alias("k")
     cuts = candidates.select("*", gap).selectExpr(
