@@ -10,6 +10,8 @@ with each other or with a real value draw again until all are distinct.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,8 @@ from gatesift.session import cut_lineage
 MALE = "Mr|Herr|Señor|Sr|Monsieur|господин"
 FEMALE = "Mrs|Ms|Miss|Frau|Señora|Sra|Madame|Mme|госпожа"
 
-EMAIL = r"[\p{L}\p{N}_.%+\-]{1,64}+@[\p{L}\p{N}\-]+(?:\.[\p{L}\p{N}\-]+)*\.\p{L}{2,}"
+#: One class for the whole domain: a repeated group would take stack space for each of its labels.
+EMAIL = r"[\p{L}\p{N}_.%+\-]{1,64}+@(?!\.)[\p{L}\p{N}.\-]*\.\p{L}{2,}"
 ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)"
 CARD = r"(?<![\d\-])\d(?:[ \-]?\d){12,18}(?![\d\-])"
 PHONE = r"(?<![\d\w])(?:\+\d{1,3}[ .\-]?)?(?:\(\d{3}\)[ .\-]?|\d{3}[ .\-])\d{3}[ .\-]\d{4}(?!\d)|(?<![\w])\+\d{1,3}(?:[ .\-]?\d{2,4}){3,4}(?!\d)"
@@ -211,8 +214,10 @@ def replace_private_data(docs: DataFrame, key: str, text: str = "text") -> DataF
     A name found once in a text is replaced wherever else it stands in it as a whole word.
 
     A null text stays null.  Long numbers without a valid check digit stay.
-    An empty table gives an empty result.
+    An empty table gives an empty result.  An empty ``key`` is an error, as anyone could repeat the assignment.
     """
+    if not key:
+        raise ValueError("surrogates need a key")
     columns = [c for c in docs.columns if c != "n_replaced"]
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"), F.col(text).cast("string").alias("text"))
     hinted = F.coalesce(F.col("text").rlike(HINT), F.lit(False))
@@ -251,6 +256,11 @@ def replace_private_data(docs: DataFrame, key: str, text: str = "text") -> DataF
     return result.select(*[F.col("text").alias(c) if c == text else F.col("row").getField(c).alias(c) for c in columns], "n_replaced")
 
 
-def documents_with_surrogates(spark: SparkSession, folder: str, key: str = "") -> DataFrame:
-    """``documents`` with personal data and secrets replaced; ``key`` keeps the assignment secret."""
+def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """``documents`` with personal data and secrets replaced.
+
+    The setting ``spark.gatesift.surrogateKey`` gives the same surrogates in every run;
+    without it, each run draws a key that nobody keeps.
+    """
+    key = spark.conf.get("spark.gatesift.surrogateKey", None) or secrets.token_hex(32)
     return replace_private_data(read_documents(spark, folder).select("doc_id", "text"), key)
