@@ -17,12 +17,13 @@ from __future__ import annotations
 
 import base64
 import json
-import math
 import os
 import re
 import zlib
 from array import array
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -41,8 +42,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _WHITE = "".join(map(chr, [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 _WORD = re.compile(f" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
 
-#: Text whose words are numbered together.
+#: Text whose words are numbered together; a third of it where the text itself travels along.
 BLOCK_BYTES = 24 * 1024 * 1024
+#: Words whose ids a task remembers at a time.
+KNOWN_WORDS = 500_000
 #: Parts of all words, at most; each block sends one list of words to each.
 MAX_OWNERS = 4096
 
@@ -59,8 +62,8 @@ def _unpack(data: bytes) -> pa.Table:
     return pa.ipc.open_stream(data).read_all()
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows in groups of about ``BLOCK_BYTES`` of text."""
+def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Table]:
+    """The rows in groups of about ``block_bytes`` of text."""
     held: list[pa.RecordBatch] = []
     size = 0
     for batch in batches:
@@ -68,11 +71,11 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         start = 0
         while start < len(batch):
             before = int(ends[start - 1]) if start else 0
-            stop = min(len(batch), int(np.searchsorted(ends, before + BLOCK_BYTES - size)) + 1)
+            stop = min(len(batch), int(np.searchsorted(ends, before + block_bytes - size)) + 1)
             held.append(batch.slice(start, stop - start))
             size += int(ends[stop - 1]) - before
             start = stop
-            if size >= BLOCK_BYTES:
+            if size >= block_bytes:
                 yield pa.Table.from_batches(held)
                 held, size = [], 0
     if held:
@@ -89,21 +92,22 @@ def _numbered(texts: pa.ChunkedArray, owners: int) -> tuple[list[pa.ListArray],
     The k-th word of an owner has the number ``k * owners + owner``.  An owner's frequent words
     come first, which keeps most numbers small; words as frequent as each other are in order.
     """
-    split = [pa.array(_WORD.findall(own.as_py()), pa.string()) for own in texts]
+    places: dict[str, int] = defaultdict(count().__next__)  # a new word takes the next number
+    split = [np.fromiter(map(places.__getitem__, _WORD.findall(own.as_py())), np.int32) for own in texts]
     ends = pa.array(np.cumsum([0, *map(len, split)]), pa.int32())
-    coded = pa.concat_arrays([pa.array([], pa.string()), *split]).dictionary_encode()
-    used = coded.indices.to_numpy()
+    used = np.concatenate([np.empty(0, np.int32), *split])
+    distinct = pa.array(list(places), pa.string())
     words = pa.table({
-        "word": coded.dictionary,
-        "owner": np.array([zlib.crc32(word.encode()) % owners for word in coded.dictionary.to_pylist()], np.int32),
-        "uses": np.bincount(used, minlength=len(coded.dictionary)),
+        "word": distinct,
+        "owner": np.array([zlib.crc32(word.encode()) % owners for word in places], np.int32),
+        "uses": np.bincount(used, minlength=len(distinct)),
     })
     order = pc.sort_indices(words, [("owner", "ascending"), ("uses", "descending"), ("word", "ascending")]).to_numpy()
     owner = words.column("owner").to_numpy()[order]
     number = np.empty(len(order), np.int32)
     number[order] = (np.arange(len(order)) - np.searchsorted(owner, owner)) * owners + owner
     by_byte = number[used].view(np.uint8).reshape(-1, 4).T
-    return [pa.ListArray.from_arrays(ends, pa.array(np.ascontiguousarray(b))) for b in by_byte], coded.dictionary.take(pa.array(order)), owner
+    return [pa.ListArray.from_arrays(ends, pa.array(np.ascontiguousarray(b))) for b in by_byte], distinct.take(pa.array(order)), owner
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -124,7 +128,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text: str = "text
     """
     spark = docs.sparkSession
     columns = [c for c in docs.columns if c != "token_ids"]
-    size = docs.agg(F.sum(F.octet_length(whole_text(text)))).first()[0] or 0
+    block_bytes = BLOCK_BYTES // 3 if keep_text else BLOCK_BYTES
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     owners = min(2 * partitions, MAX_OWNERS)
     # Plain names inside, so that no column of the table can clash with ours.
@@ -134,7 +138,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text: str = "text
     fields = ["block", "owner", "data"]  # the documents of a block have owner -1
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for i, table in enumerate(_blocks(batches)):
+        for i, table in enumerate(_blocks(batches, block_bytes)):
             block = (TaskContext.get().partitionId() << 32) + i
             numbers, words, owner = _numbered(table.column("text"), owners)
             asked, starts = np.unique(owner, return_index=True)
@@ -160,6 +164,8 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text: str = "text
             answers = []
             for words in batch.column("data"):
                 own = []
+                if len(known) > KNOWN_WORDS:
+                    known.clear()
                 for word in _unpack(words.as_py()).column(0).to_pylist():
                     ids = known.get(word)
                     if ids is None:
@@ -185,7 +191,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text: str = "text
         return texts.select(sent_back).append_column("token_ids", by_text)
 
     kinds = "block long, owner int, data binary"
-    sent = dealt.mapInArrow(split, kinds).repartition(max(2, 2 * math.ceil(size / BLOCK_BYTES)), "block")
+    sent = dealt.mapInArrow(split, kinds).repartition(partitions, "block")
     answered = sent.mapInArrow(words_only, kinds).repartition(partitions, "owner").mapInArrow(answer, kinds)
     made = ", ".join(f"{name} {kind}" for name, kind in dealt.select(*sent_back).dtypes)
     encoded = sent.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(
