@@ -8,9 +8,10 @@
 3. Three draws form a band.  Documents that share a band are candidates.
 4. A bucket's members are first compared with its centre: the text whose bands
    fall into the largest buckets, as those of a much copied original do.
-   Members that have no link to it elect another centre.  Then all members
-   that are still in different classes are compared with each other, so that
-   every pair of a bucket is either compared or linked by way of others.
+   Members that have no link to it elect another centre.  Then members that
+   are still in different classes are compared with each other, unless one has too many
+   shingles that no other text has.  Every pair of a bucket is so compared,
+   linked by way of others, or shown to be too different.
 5. Whole texts decide: candidates with a weighted or a plain Jaccard
    similarity of at least 0.8 are linked, and linked documents form a class.
    The plain one keeps a copy in a large group, whose shared shingles are
@@ -199,6 +200,46 @@ def _compare(pairs: DataFrame, texts: DataFrame, weights: ShingleWeights, least:
     return cut_lineage(both.mapInArrow(decide, "centre string, node string, alike boolean"))
 
 
+def _room(texts: DataFrame, weights: ShingleWeights) -> DataFrame:
+    """How many shingles (``size``, ``weight``) each text has, and how many of them are in other texts too (``shared``, ``shared_weight``).
+
+    Two texts have no more in common than the smaller of their shared parts.
+    """
+    table = texts.sparkSession.sparkContext.broadcast(weights)
+    numbered = texts.select(F.xxhash64("node").alias("key"), "text")
+
+    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [table.value.weighted_set(own)[1] for own in batch.column("text").to_pylist()]
+            totals = [pa.array([len(w) for w in sets], pa.int64()), pa.array([float(w.sum(dtype=np.float64)) for w in sets], pa.float64())]
+            yield pa.RecordBatch.from_arrays([batch.column("key"), *totals], ["key", "size", "weight"])
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, own in zip(batch.column("key").to_pylist(), batch.column("text")):
+                found, weight = table.value.weighted_set(own.as_py())
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.repeat(key, len(found)), pa.array(weight)], ["shingle", "key", "weight"])
+
+    alone = (
+        numbered.mapInArrow(shingles, "shingle long, key long, weight float").groupBy("shingle")
+        .agg(F.count(F.lit(1)).alias("n"), F.any_value("key").alias("key"), F.any_value("weight").alias("weight")).filter("n = 1")
+        .groupBy("key").agg(F.count(F.lit(1)).alias("alone"), F.sum("weight").alias("alone_weight"))
+    )
+    room = numbered.mapInArrow(sizes, "key long, size long, weight double").join(alone, "key", "left")
+    return room.select(
+        "key", "size", "weight", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("shared"),
+        (F.col("weight") - F.coalesce("alone_weight", F.lit(0.0))).alias("shared_weight"),
+    )
+
+
+def _can_be_alike(least: float) -> Column:
+    """Whether two texts ``a`` and ``b`` with this room can be similar at all."""
+    common, common_weight = F.least("a.shared", "b.shared"), F.least("a.shared_weight", "b.shared_weight") * (1 + 1e-4)
+    return (common >= least * (F.col("a.size") + F.col("b.size") - common)) | (
+        common_weight >= least * (F.col("a.weight") + F.col("b.weight") - common_weight)
+    )
+
+
 def _linked_nodes(members: DataFrame, texts: DataFrame, weights: ShingleWeights, least: float) -> DataFrame:
     """``node`` and ``component`` of all nodes with a link to another member of one of their buckets."""
 
@@ -229,9 +270,13 @@ def _linked_nodes(members: DataFrame, texts: DataFrame, weights: ShingleWeights,
         )
         # One end of each pair of different classes is outside the first centre's class.
         apart = cut_lineage(placed.join(centres, "bucket").filter("component != main").select("bucket", "node", "crowd", "component"))
-    others = placed.select("bucket", F.col("node").alias("centre"), F.col("component").alias("other"))
-    rest = apart.join(others, "bucket").filter("component != other")
-    return with_links(compare_new(rest.select(F.greatest("centre", "node").alias("centre"), F.least("centre", "node").alias("node"))))
+    # Most of the texts left have too many shingles of their own to be like any other.
+    met = cut_lineage(placed.join(apart.select("bucket").distinct(), "bucket", "left_semi").select("bucket", "node", "component"))
+    room = cut_lineage(_room(texts.join(met.select("node").distinct(), "node", "left_semi"), weights))
+    met = met.withColumn("key", F.xxhash64("node")).join(room.filter(F.greatest(F.col("shared") / F.col("size"), F.col("shared_weight") * (1 + 1e-4) / F.col("weight")) >= least), "key")
+    outside = met.join(apart.select("bucket", "node"), ["bucket", "node"], "left_semi")
+    rest = outside.alias("a").join(met.alias("b"), (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.component") != F.col("b.component")) & _can_be_alike(least))
+    return with_links(compare_new(rest.select(F.greatest("a.node", "b.node").alias("centre"), F.least("a.node", "b.node").alias("node"))))
 
 
 def near_duplicate_classes(
