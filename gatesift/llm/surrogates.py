@@ -102,13 +102,18 @@ def _draw(key: str) -> Column:
     letters = F.translate(many, "0123456789abcdef", "bcdfghklmnprstvz")
 
     def alike(value: Column) -> Column:
-        def one(c: Column, i: Column) -> Column:
-            letter = F.substr(letters, i + 1, F.lit(1))
+        def drawn(signs: Column) -> Column:
+            return F.split(F.substr(signs, F.lit(1), F.length(value)), "")
+
+        def one(c: Column, new: Column) -> Column:
             return (
-                F.when(c.rlike("^[0-9]$"), F.substr(numbers, i + 1, F.lit(1)))
-                .when(c.rlike(r"^\p{Lu}$"), F.upper(letter)).when(c.rlike(r"^\p{L}$"), letter).otherwise(c)
+                F.when(c.rlike("^[0-9]$"), new["digit"])
+                .when(c.rlike(r"^\p{Lu}$"), F.upper(new["letter"])).when(c.rlike(r"^\p{L}$"), new["letter"]).otherwise(c)
             )
-        return F.array_join(F.transform(F.split(value, ""), one), "")
+
+        # Arguments of zip_with are computed once, not for each character.
+        new = F.zip_with(drawn(letters), drawn(numbers), lambda a, b: F.struct(a.alias("letter"), b.alias("digit")))
+        return F.array_join(F.zip_with(F.split(value, ""), new, one), "")
 
     octet = [F.pmod(F.conv(F.substring(bits, 1 + 4 * i, 4), 16, 10).cast("int"), F.lit(223)) + 1 for i in range(4)]
     phone = F.substr(numbers, F.lit(1), F.length(canon))
@@ -170,9 +175,11 @@ def _in_format(value: Column, kind: Column, surrogate: Column) -> Column:
         return F.struct(F.concat(done["text"], own).alias("text"), (done["used"] + digit.cast("int")).alias("used"))
 
     numbers = F.aggregate(F.split(value, ""), start, next_char)["text"]
-    chars = F.split(value, "")
     letters = F.array_join(
-        F.transform(F.split(surrogate, ""), lambda c, i: F.when(F.coalesce(F.get(chars, i), F.lit("")).rlike(r"^\p{Lu}$"), F.upper(c)).otherwise(c)), ""
+        F.zip_with(
+            F.split(surrogate, ""), F.split(value, ""),
+            lambda c, old: F.when(F.coalesce(old, F.lit("")).rlike(r"^\p{Lu}$"), F.upper(c)).otherwise(c),
+        ), ""
     )
     return (
         F.when(kind.isin("phone", "card"), numbers).when(kind == "email", letters)

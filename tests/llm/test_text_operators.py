@@ -1,6 +1,7 @@
 import os
 import random
 
+import pytest
 import tiktoken
 
 from gatesift.llm.byte_bpe import SPLIT_PATTERN, decode_documents, encode_documents, read_ranks
@@ -118,3 +119,15 @@ def test_other_mentions_of_a_name_change_too(spark):
     given, surname = got[1].text.split()[2:4]
     assert got[1].text == f"{surname}? Mrs {given} {surname} called. {surname} said that {given}'s Smithy, not {surname}, is shut."
     assert got[1].n_replaced == 6 and got[2].text == rows[1][1] and got[3].n_replaced == 3 and "Smith" not in (given, surname)
+
+
+def test_very_long_mail_domains_and_a_missing_key(spark):
+    # The addresses are made up for the test.
+    domain = ".".join(["ab"] * 20_000)
+    rows = [(1, f"write to someone@{domain}.example now", "a"), (2, f"no address: @{domain}", "a")]
+    got = {r.doc_id: r for r in replace_private_data(documents(spark, rows), "key").collect()}
+    assert got[1].n_replaced == 1 and "someone" not in got[1].text and domain not in got[1].text
+    assert got[1].text.startswith("write to ") and got[1].text.endswith(".example now") and len(got[1].text) == len(rows[0][1])
+    assert got[2].text == rows[1][1]
+    with pytest.raises(ValueError):
+        replace_private_data(documents(spark, rows), "")
