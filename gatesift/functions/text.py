@@ -8,6 +8,8 @@ lambdas are interpreted, but still JVM-side and per row, with no shuffle).
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -84,6 +86,16 @@ def form_decode(c: Column | str) -> Column:
     return percent_decode(F.replace(col_of(c), F.lit("+"), F.lit(" ")))
 
 
+def lower_ascii(c: Column | str) -> Column:
+    """A-Z in lower case; all other characters stay, and so does the length."""
+    return F.translate(col_of(c), string.ascii_uppercase, string.ascii_lowercase)
+
+
+def lower_ascii_text(text: str) -> str:
+    """``lower_ascii`` for a Python string."""
+    return text.translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
+
+
 def tokenize(c: Column | str) -> Column:
     """Lower-case (full Unicode mapping) and split at whitespace runs, no empty tokens."""
     return F.array_remove(F.split(F.lower(col_of(c)), f"{WS}+"), "")

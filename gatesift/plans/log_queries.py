@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gatesift.operators import log_reports
+from gatesift.operators.rule_proposals import propose_rules
 from gatesift.sources import ledger, proxy_log
 from gatesift.sources.tables import read_table
 from gatesift.functions.labels import DECIMAL_NUMBER
@@ -52,7 +53,7 @@ def frequent_blocked_terms_approx(spark: SparkSession, root: str) -> DataFrame:
 
 
 def propose_rules_from_log(spark: SparkSession, root: str) -> DataFrame:
-    return log_reports.propose_rules(_log(spark, root), _rules(spark, root))
+    return propose_rules(_log(spark, root), _rules(spark, root))
 
 
 def read_model_ledger(spark: SparkSession, root: str) -> DataFrame:

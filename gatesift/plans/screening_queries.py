@@ -153,7 +153,10 @@ def match_rules(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    return rule_matching.rule_verdicts_by_row(traffic(spark, root).requests, _rules(spark, root))
+    seen, rules = traffic(spark, root), _rules(spark, root)
+    if len(rules) > rule_matching.PROJECTED_RULES:
+        return rule_matching.rule_verdicts(seen.requests, seen.candidates, rules)
+    return rule_matching.rule_verdicts_by_row(seen.requests, rules)
 
 
 def screen_requests_with_rules(spark: SparkSession, root: str) -> DataFrame:
