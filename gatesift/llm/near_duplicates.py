@@ -39,6 +39,8 @@ BANDS, BAND_DRAWS = 10, 3
 COMMON_SHARE = 0.01
 #: Centres that a bucket elects before the rest is compared pair by pair.
 ELECTIONS = 2
+#: 64-bit words of a text's bitmaps of rare and of common shingles.
+RARE_WORDS, COMMON_WORDS = 48, 16
 #: Shingles and documents counted together before they are merged.
 _CHUNK_SHINGLES, _CHUNK_DOCS = 4_000_000, 400
 
@@ -67,6 +69,16 @@ class ShingleWeights:
             weights[listed] = self.weight[at[listed]]
         return shingles, weights * counts.astype(np.float32)
 
+    def bitmaps(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One bit for each rare and for each common shingle, at a place that depends on the shingle alone."""
+        common = np.isin(shingles, self.common, assume_unique=True)
+        maps = []
+        for some, words in ((shingles[~common], RARE_WORDS), (shingles[common], COMMON_WORDS)):
+            bits = np.zeros(words * 64, np.uint8)
+            bits[(mix(some) % np.uint64(len(bits))).astype(np.int64)] = 1
+            maps.append(np.packbits(bits).view(np.int64))
+        return maps[0], maps[1]
+
 
 def similarity(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray]) -> float:
     """Weighted Jaccard: the sum of the smaller weights over the sum of the larger ones."""
@@ -203,16 +215,21 @@ def _compare(pairs: DataFrame, texts: DataFrame, weights: ShingleWeights, least:
 def _room(texts: DataFrame, weights: ShingleWeights) -> DataFrame:
     """How many shingles (``size``, ``weight``) each text has, and how many of them are in other texts too (``shared``, ``shared_weight``).
 
-    Two texts have no more in common than the smaller of their shared parts.
+    Two texts have no more in common than the smaller of their shared parts.  The bitmaps
+    (``rare_bits``, ``common_bits``) show shingles of one text that another lacks.
     """
     table = texts.sparkSession.sparkContext.broadcast(weights)
     numbered = texts.select(F.xxhash64("node").alias("key"), "text")
 
     def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [table.value.weighted_set(own)[1] for own in batch.column("text").to_pylist()]
-            totals = [pa.array([len(w) for w in sets], pa.int64()), pa.array([float(w.sum(dtype=np.float64)) for w in sets], pa.float64())]
-            yield pa.RecordBatch.from_arrays([batch.column("key"), *totals], ["key", "size", "weight"])
+            rows = []
+            for own in batch.column("text").to_pylist():
+                found, weight = table.value.weighted_set(own)
+                rows.append((len(found), float(weight.sum(dtype=np.float64)), *table.value.bitmaps(found)))
+            kinds = (pa.int64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int64()))
+            columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)]
+            yield pa.RecordBatch.from_arrays([batch.column("key"), *columns], ["key", "size", "weight", "rare_bits", "common_bits"])
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -225,19 +242,33 @@ def _room(texts: DataFrame, weights: ShingleWeights) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"), F.any_value("key").alias("key"), F.any_value("weight").alias("weight")).filter("n = 1")
         .groupBy("key").agg(F.count(F.lit(1)).alias("alone"), F.sum("weight").alias("alone_weight"))
     )
-    room = numbered.mapInArrow(sizes, "key long, size long, weight double").join(alone, "key", "left")
+    room = numbered.mapInArrow(sizes, "key long, size long, weight double, rare_bits array<long>, common_bits array<long>").join(alone, "key", "left")
     return room.select(
         "key", "size", "weight", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("shared"),
-        (F.col("weight") - F.coalesce("alone_weight", F.lit(0.0))).alias("shared_weight"),
+        (F.col("weight") - F.coalesce("alone_weight", F.lit(0.0))).alias("shared_weight"), "rare_bits", "common_bits",
     )
 
 
 def _can_be_alike(least: float) -> Column:
-    """Whether two texts ``a`` and ``b`` with this room can be similar at all."""
-    common, common_weight = F.least("a.shared", "b.shared"), F.least("a.shared_weight", "b.shared_weight") * (1 + 1e-4)
-    return (common >= least * (F.col("a.size") + F.col("b.size") - common)) | (
-        common_weight >= least * (F.col("a.weight") + F.col("b.weight") - common_weight)
+    """Whether two texts ``a`` and ``b`` with this room can be similar at all.
+
+    A bit that only one text has set stands for at least one shingle that the other lacks.
+    Such a shingle weighs at least 1, a rare one at least 2.  Of two similar texts' total
+    size (or weight), at most (1 - least) / (1 + least) is not shared.
+    """
+    size, weight = F.col("a.size") + F.col("b.size"), (F.col("a.weight") + F.col("b.weight")) * (1 + 1e-4)
+    apart = (1 - least) / (1 + least) * (1 + 1e-9)
+
+    def unshared(bits: str) -> Column:
+        differing = F.zip_with(f"a.{bits}", f"b.{bits}", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+        return F.aggregate(differing, F.lit(0), lambda total, n: total + n)
+
+    by_room = (size - 2 * F.least("a.shared", "b.shared") <= apart * size) | (
+        weight - 2 * F.least("a.shared_weight", "b.shared_weight") <= apart * weight + 2e-4 * weight
     )
+    rare, common = unshared("rare_bits"), unshared("common_bits")
+    by_bits = (rare + common <= apart * size) | (2 * rare + common <= apart * weight)
+    return F.when(by_room, by_bits).otherwise(False)
 
 
 def _linked_nodes(members: DataFrame, texts: DataFrame, weights: ShingleWeights, least: float) -> DataFrame:

@@ -2,9 +2,12 @@ import random
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from gatesift.llm.components import connected_components
-from gatesift.llm.near_duplicates import alike, draws, drop_near_duplicates, near_duplicate_classes, similarity
+from gatesift.llm.near_duplicates import (
+    _can_be_alike, _room, alike, draws, drop_near_duplicates, near_duplicate_classes, shingle_weights, similarity,
+)
 from gatesift.llm.shingles import mix, shingle_hashes, word_hashes
 from .rows import SCHEMA, documents, odd_rows
 
@@ -65,6 +68,28 @@ def test_copies_edited_in_different_places_share_a_class(spark):
     assert got == {i: 400 if i < 400 else 1 for i, _, _ in rows}
 
 
+def test_bounds_never_part_similar_texts(spark):
+    rng = random.Random(5)
+    original = [f"w{i}" for i in range(400)]
+    texts = []
+    for edits in range(60):
+        own = list(original)
+        for place in rng.sample(range(400), edits // 3):
+            own[place] = f"edit{rng.randrange(40)}"
+        texts.append(" ".join(own[: 400 - edits % 7] * (1 + edits % 2)))
+    rows = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "node string, text string")
+    weights = shingle_weights(rows)
+    room = _room(rows, weights).join(rows.select("node", F.xxhash64("node").alias("key")), "key")
+    pairs = room.alias("a").join(room.alias("b"), F.col("a.node") < F.col("b.node")).select(
+        F.col("a.node").alias("one"), F.col("b.node").alias("other"), _can_be_alike(0.8).alias("possible")).collect()
+    sets = [weights.weighted_set(t) for t in texts]
+    similar = {(r.one, r.other): alike(sets[int(r.one)], sets[int(r.other)], 0.8) for r in pairs}
+    assert 100 < sum(similar.values()) < len(pairs) - 100
+    assert all(r.possible for r in pairs if similar[r.one, r.other])
+    different = [r for r in pairs if not similar[r.one, r.other]]
+    assert sum(r.possible for r in different) < 0.2 * len(different)
+
+
 def test_odd_rows(spark):
     docs = documents(spark, odd_rows()).selectExpr("*", "1 as node", "2 as `key`")
     got = {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()}
