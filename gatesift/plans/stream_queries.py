@@ -3,7 +3,9 @@
 A table becomes a stream source by writing it, in order of its arrival
 column, as a few sequential file drops into a landing folder; each stream
 then reads that folder a drop per micro-batch, runs to the end of the
-available data and its output is read back.
+available data and its output is read back.  Streams over the verdict table
+take all new files at once: a verdict batch has a file per task, so a limit on
+files would start more micro-batches the larger the table is.
 """
 
 from __future__ import annotations
@@ -83,7 +85,7 @@ def stream_blocklist(spark: SparkSession, sf_dir: str) -> DataFrame:
 def merge_blocklist_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     out = _verdict_out(spark, sf_dir)
     base = _run_dir(spark, sf_dir, "stream-merge")
-    q = jobs.start_blocklist_merge(out, read_table(spark, sf_dir, "ip_allowlist"), f"{base}/table", f"{base}/checkpoint", FILES_PER_DROP)
+    q = jobs.start_blocklist_merge(out, read_table(spark, sf_dir, "ip_allowlist"), f"{base}/table", f"{base}/checkpoint")
     jobs.wait_all([q])
     return jobs.read_blocklist(spark, f"{base}/table")
 

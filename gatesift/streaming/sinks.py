@@ -64,8 +64,8 @@ def write_shares(rows: DataFrame, table: str) -> None:
 
 
 def note_ids(ids: DataFrame, table: str, batch_id: int) -> None:
-    """Adds a batch's ``request_id`` by ``day``; a replay replaces its own earlier attempt."""
-    ids.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+    """Adds a batch's ``request_id`` by ``day``, one file each; a replay replaces its own earlier attempt."""
+    ids.repartition("day").withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "day", "batch_id").parquet(table)
 
 

@@ -127,3 +127,19 @@ def test_late_requests_are_kept_and_copies_dropped(spark, tmp_path):
     assert sorted(r.request_id for r in jobs.new_requests(first, 0, seen).collect()) == [1, 2, 5]
     for _ in range(2):
         assert sorted(r.request_id for r in jobs.new_requests(second, 1, seen).collect()) == [3, 4]
+
+
+def test_blocklist_streams_take_all_verdict_files_at_once(spark, sf_small):
+    listed = {r.src_ip for r in stream_queries.stream_blocklist(spark, sf_small).collect()}
+    assert listed == {r.src_ip for r in stream_queries.merge_blocklist_table(spark, sf_small).collect()}
+    assert listed == {r.src_ip for r in screening_queries.request_blocklist(spark, sf_small).collect()}
+    for name in ("stream-merge",):
+        commits = os.listdir(f"{stream_queries._run_dir(spark, sf_small, name)}/checkpoint/commits".removeprefix("file:"))
+        assert len([c for c in commits if c.isdigit()]) <= 2  # one with data, at most one that only closes the stream
+
+
+def test_noted_ids_take_one_file_a_day(spark, tmp_path):
+    ids = spark.range(0, 900, 1, 9).selectExpr("id as request_id", "concat('2026-03-0', id % 3 + 1) as day")
+    sinks.note_ids(ids, f"{tmp_path}/seen", 0)
+    assert len(list(tmp_path.glob("seen/day=*/batch_id=0/*.parquet"))) == 3
+    assert sinks.seen_ids(spark, f"{tmp_path}/seen", ["2026-03-01", "2026-03-03"], 1).count() == 600
