@@ -76,7 +76,7 @@ def stream_request_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_blocklist(spark: SparkSession, sf_dir: str) -> DataFrame:
     out = _verdict_out(spark, sf_dir)
     base = _run_dir(spark, sf_dir, "stream-blocklist")
-    q = jobs.start_blocklist(jobs.verdict_stream(spark, out, FILES_PER_DROP), read_table(spark, sf_dir, "ip_allowlist"),
+    q = jobs.start_blocklist(jobs.verdict_stream(spark, out), read_table(spark, sf_dir, "ip_allowlist"),
                              f"{base}/blocklist", f"{base}/checkpoint")
     jobs.wait_all([q])
     return spark.read.schema("src_ip string").parquet(f"{base}/blocklist")

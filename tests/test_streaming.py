@@ -133,7 +133,7 @@ def test_blocklist_streams_take_all_verdict_files_at_once(spark, sf_small):
     listed = {r.src_ip for r in stream_queries.stream_blocklist(spark, sf_small).collect()}
     assert listed == {r.src_ip for r in stream_queries.merge_blocklist_table(spark, sf_small).collect()}
     assert listed == {r.src_ip for r in screening_queries.request_blocklist(spark, sf_small).collect()}
-    for name in ("stream-merge",):
+    for name in ("stream-blocklist", "stream-merge"):
         commits = os.listdir(f"{stream_queries._run_dir(spark, sf_small, name)}/checkpoint/commits".removeprefix("file:"))
         assert len([c for c in commits if c.isdigit()]) <= 2  # one with data, at most one that only closes the stream
 
