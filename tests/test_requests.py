@@ -97,3 +97,14 @@ def test_dedupe_job_reports_copies(spark, sf_small, tmp_path):
     raw = spark.read.parquet(f"{sf_small}/http_requests.parquet")
     assert report["rows"] == raw.count() and report["requests"] == raw.select("request_id").distinct().count()
     assert spark.read.parquet(str(tmp_path / "requests")).count() == report["requests"]
+
+
+def test_candidates_are_built_once_before_they_are_exploded(spark, sf_small):
+    from gatesift.operators.candidates import explode_candidates, with_candidates
+    from gatesift.sources.tables import read_table
+
+    def parsers(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("from_json")
+
+    requests = with_candidates(read_table(spark, sf_small, "http_requests"))
+    assert 0 < parsers(explode_candidates(requests)) <= parsers(requests)
