@@ -3,7 +3,8 @@ from pyspark.sql import functions as F
 
 from gatesift.operators import evaluation, features, learners
 from gatesift.plans.detector_data import build_detector_data
-from gatesift.plans.learner_queries import train_learner
+from gatesift.plans.learner_queries import Trained, train_learner
+from gatesift.plans.training_jobs import load_detector, save_detector
 
 
 @pytest.fixture(scope="module")
@@ -91,3 +92,14 @@ def test_fitting_rows_are_bounded_and_test_rows_all_stay(separable):
     assert 60 < some.rows.count() < 140 and every.rows.count() == df.count()
     assert some.split().filter("split = 'test'").count() == data.split().filter("split = 'test'").count()
     assert some.vocabulary.count() < every.vocabulary.count() == data.vocabulary.count()
+
+
+def test_boosting_asks_for_repeated_terms_and_survives_saving(spark, tmp_path):
+    """Made-up payloads: attacks hold a quote twice, others once."""
+    rows = [(i, f"' w{i} '" if i % 3 == 0 else f"' w{i}", int(i % 3 == 0)) for i in range(90)]
+    df = spark.createDataFrame(rows, "sample_id long, payload string, label int")
+    space = learners.feature_space(features.fit_vocabulary(features.ngram_counts(df, ["sample_id"])))
+    fit = learners.fit_adaboost(space.vectorize(df), space)
+    assert fit.stages == [(space.terms.index("'") + len(space.terms), 1, 0)]
+    save_detector(spark, Trained("AdaBoost", fit, df), str(tmp_path))
+    assert _accuracy(load_detector(spark, str(tmp_path)).predict_rows(df)) == 1
