@@ -103,3 +103,17 @@ def test_boosting_asks_for_repeated_terms_and_survives_saving(spark, tmp_path):
     assert fit.stages == [(space.terms.index("'") + len(space.terms), 1, 0)]
     save_detector(spark, Trained("AdaBoost", fit, df), str(tmp_path))
     assert _accuracy(load_detector(spark, str(tmp_path)).predict_rows(df)) == 1
+
+
+def test_kernel_machine_needs_few_passes_and_survives_saving(spark, separable, tmp_path):
+    df, counts, vocab, train, test = separable
+    spark.sparkContext.setJobGroup("kernel machine", "fit")
+    svm = learners.fit_rbf_svm(counts.select("sample_id", "term", "tf"), df, vocab.count(), landmarks=64)
+    spark.sparkContext.setJobGroup("other", "other")
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("kernel machine")) < 120
+    save_detector(spark, Trained("SVM", svm, df), str(tmp_path))
+    loaded = load_detector(spark, str(tmp_path))
+    loaded.key = "sample_id"
+    terms = counts.select("sample_id", "term", "tf")
+    assert sorted(loaded.predict_terms(terms, df).collect()) == sorted(svm.predict_terms(terms, df).collect())
+    assert _accuracy(svm.predict_terms(terms, df).join(df.select("sample_id", "label"), "sample_id")) > 0.95
