@@ -117,3 +117,9 @@ def test_kernel_machine_needs_few_passes_and_survives_saving(spark, separable, t
     terms = counts.select("sample_id", "term", "tf")
     assert sorted(loaded.predict_terms(terms, df).collect()) == sorted(svm.predict_terms(terms, df).collect())
     assert _accuracy(svm.predict_terms(terms, df).join(df.select("sample_id", "label"), "sample_id")) > 0.95
+
+
+def test_trees_count_terms_of_the_rows_they_are_fitted_on_only(separable):
+    data = build_detector_data(separable[0], "SQLInjection")
+    train_learner("DecisionTree", data)
+    assert "counts" not in vars(data) and "vocabulary" not in vars(data)
