@@ -143,3 +143,10 @@ def test_noted_ids_take_one_file_a_day(spark, tmp_path):
     sinks.note_ids(ids, f"{tmp_path}/seen", 0)
     assert len(list(tmp_path.glob("seen/day=*/batch_id=0/*.parquet"))) == 3
     assert sinks.seen_ids(spark, f"{tmp_path}/seen", ["2026-03-01", "2026-03-03"], 1).count() == 600
+
+
+def test_every_core_gets_a_file_of_a_drop(spark, tmp_path):
+    rows = spark.range(4000).withColumn("at", F.col("id"))
+    folder = stream_queries.stage_drops(rows, "at", str(tmp_path / "landing"))
+    files = spark.read.parquet(folder).groupBy(F.floor(F.col("at") / 1000)).agg(F.count_distinct("_metadata.file_path").alias("n")).collect()
+    assert len(files) == 4 and all(f.n >= spark.sparkContext.defaultParallelism for f in files)
