@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gatesift.operators import detection, rule_matching
 from gatesift.operators.candidates import explode_candidates, with_candidates
 from gatesift.operators.features import sized_for_join
+from gatesift.session import keep
 from gatesift.sources import proxy_log
 from gatesift.sources.rules import Rule, active_rule_list, quarantined_rules
 from gatesift.sources.tables import SCHEMAS
@@ -52,12 +53,13 @@ def log_line_stream(spark: SparkSession, folder: str, files_per_batch: int | Non
 def new_requests(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
     """The requests of a batch that no earlier batch had, one row each; notes their ids in the table ``seen``.
 
-    The result is persisted: the caller releases it once the batch is written.
+    A write to ``seen`` drops what is persisted of frames that read it, so ids are noted before anything is kept.
+    The result is not computed here: it later reads only the columns that the caller uses.
     """
     day = F.coalesce(F.date_format("received_at", "yyyy-MM-dd"), F.lit("none")).alias("day")
     days = [r["day"] for r in batch.select(day).distinct().collect()]
     earlier = sinks.seen_ids(batch.sparkSession, seen, days, batch_id)
-    fresh = batch.dropDuplicates(["request_id"]).join(earlier, "request_id", "left_anti").persist()
+    fresh = batch.dropDuplicates(["request_id"]).join(earlier, "request_id", "left_anti")
     sinks.note_ids(fresh.select("request_id", day), seen, batch_id)
     return fresh
 
@@ -78,12 +80,13 @@ def start_request_verdicts(stream: DataFrame, detectors: list[detection.Detector
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = new_requests(batch, batch_id, f"{checkpoint}-seen")
+        # Both the scores and the verdicts read the candidates, and decoding them costs most.
+        requests = keep(with_candidates(fresh).select("request_id", "ts", "src_ip", "candidates"))
         try:
-            requests = with_candidates(fresh)
             scores = detection.score_candidates(detection.candidate_terms(explode_candidates(requests)), detectors)
             sinks.write_batch(detection.request_verdicts(requests, scores).drop("location"), out, batch_id)
         finally:
-            fresh.unpersist()
+            requests.unpersist()
 
     return _run(stream.writeStream.foreachBatch(handle), checkpoint, available_now)
 
@@ -105,7 +108,6 @@ def start_rule_verdicts(stream: DataFrame, rule_file: DataFrame, out: str, log_o
             sinks.write_batch(rule_matching.log_lines(verdicts), log_out, batch_id)
         finally:
             verdicts.unpersist()
-            fresh.unpersist()
 
     return _run(stream.writeStream.foreachBatch(handle), checkpoint, available_now)
 
@@ -188,11 +190,7 @@ def start_hourly_attack_counts(stream: DataFrame, rules: list[Rule], out: str, l
     q_counts = _run(counts.writeStream.outputMode("update").foreachBatch(upsert), f"{checkpoint}/counts", available_now)
 
     def set_aside(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_requests(batch, batch_id, f"{checkpoint}/late-seen")
-        try:
-            sinks.write_batch(fresh, late_out, batch_id)
-        finally:
-            fresh.unpersist()
+        sinks.write_batch(new_requests(batch, batch_id, f"{checkpoint}/late-seen"), late_out, batch_id)
 
     q_late = _run(stream.filter(late).writeStream.foreachBatch(set_aside), f"{checkpoint}/late", available_now)
     return [q_counts, q_late]

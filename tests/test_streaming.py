@@ -150,3 +150,23 @@ def test_every_core_gets_a_file_of_a_drop(spark, tmp_path):
     folder = stream_queries.stage_drops(rows, "at", str(tmp_path / "landing"))
     files = spark.read.parquet(folder).groupBy(F.floor(F.col("at") / 1000)).agg(F.count_distinct("_metadata.file_path").alias("n")).collect()
     assert len(files) == 4 and all(f.n >= spark.sparkContext.defaultParallelism for f in files)
+
+
+def test_requests_are_decoded_once(spark, sf_small, tmp_path, monkeypatch):
+    decoded = spark.sparkContext.accumulator(0)
+
+    def counted(path):
+        decoded.add(1)
+        return path
+
+    plain = jobs.with_candidates
+    monkeypatch.setattr(jobs, "with_candidates", lambda rows: plain(rows.withColumn("path", F.udf(counted, "string")("path"))))
+    requests = read_table(spark, sf_small, "http_requests")
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "verdicts")
+    for drop in _drops(requests, 2):
+        drop.coalesce(1).write.mode("append").parquet(landing)
+    detectors = screening_queries.naive_bayes_detectors(spark, sf_small)
+    held = set(spark.sparkContext._jsc.getPersistentRDDs())
+    jobs.wait_all([jobs.start_request_verdicts(jobs.request_stream(spark, landing, 1), detectors, out, str(tmp_path / "checkpoint"))])
+    assert decoded.value == jobs.read_verdicts(spark, out).count() == requests.select("request_id").distinct().count()
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= held  # no batch stays in memory
