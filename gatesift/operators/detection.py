screen_requests_with_corpus_detectors: hold less in each scoring task

Symptom: Scoring spilled to disk: with 940,500 requests and a heap of 1,200 MB, 78 MB.
Fix: Weights have a column for each detector, so a candidate takes one group however many detectors there are. The decoded requests and the scores are made once and kept on disk, which leaves the memory to the tasks. The training counts are released before screening.
Effect: at 1 GB of input CPU 3617 -> 1535 s, shuffle 8.27 -> 1.12 GB, spill 0.21 -> 0.00 GB, read 1.46 -> 4.50 GB, longest task 64 -> 5 s, peak JVM execution memory of a task 1346 -> 374 MB; at 6 GB of input CPU 18052 -> 6852 s, shuffle 51.35 -> 17.92 GB, spill 9.31 -> 1.73 GB, read 8.07 -> 25.26 GB, longest task 80 -> 28 s, peak JVM execution memory of a task 2519 -> 1742 MB; with hot keys, at 1 GB of input CPU 3199 -> 1555 s, shuffle 8.38 -> 1.12 GB, spill 0.45 -> 0.00 GB, read 1.43 -> 4.54 GB, longest task 53 -> 6 s, peak JVM execution memory of a task 1332 -> 374 MB.

@@ -60,18 +60,19 @@ def score_candidates(terms: DataFrame, detectors: list[Detector]) -> DataFrame:
     if not detectors:
         return terms.sparkSession.createDataFrame(
             [], "request_id long, pos int, detector string, detector_rank int, log_odds double, hit boolean")
-    weights = sized_for_join(detector_weights(detectors))
-    summed = terms.join(weights, "term", "inner").groupBy("request_id", "pos", "detector", "detector_rank").agg(
-        F.sum(F.col("tf") * F.col("w")).alias("evidence")
-    )
-    prior = F.lit(None).cast("double")
-    for d in detectors:
-        prior = F.when(F.col("detector") == d.name, F.lit(d.model.prior_log_odds)).otherwise(prior)
-    log_odds = prior + F.col("evidence")
-    return summed.select(
-        "request_id", "pos", "detector", F.col("detector_rank").cast("int").alias("detector_rank"),
-        log_odds.alias("log_odds"), (log_odds > 0).alias("hit"),
+    # A weight column for each detector: a candidate then takes one group and its terms one row each, however many detectors there are.
+    of = [F.when(F.col("detector") == d.name, F.col("w")) for d in detectors]
+    weights = sized_for_join(detector_weights(detectors).groupBy("term").agg(*[F.sum(w).alias(f"w{i}") for i, w in enumerate(of)]))
+    summed = terms.join(weights, "term", "inner").groupBy("request_id", "pos").agg(
+        *[F.sum(F.col("tf") * F.col(f"w{i}")).alias(f"evidence{i}") for i in range(len(detectors))]
     )
+    scores = F.array(*[
+        F.struct(F.lit(d.name).alias("detector"), F.lit(d.rank).cast("int").alias("detector_rank"),
+                 (F.lit(d.model.prior_log_odds) + F.col(f"evidence{i}")).alias("log_odds"))
+        for i, d in enumerate(detectors)
+    ])
+    # A detector that knows none of a candidate's terms has no evidence.
+    return summed.select("request_id", "pos", F.inline(scores)).filter(F.col("log_odds").isNotNull()).withColumn("hit", F.col("log_odds") > 0)
 
 
 def deciding_hits(scores: DataFrame) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatesift.functions.text import strip_ws
 from gatesift.operators import detection
+from gatesift.operators.candidates import explode_candidates
 from gatesift.operators.corpus import prepare_corpus
 from gatesift.operators.features import fit_vocabulary, ngram_counts
 from gatesift.operators.naive_bayes import fit_naive_bayes
@@ -55,13 +57,20 @@ def run_corpus_screening_job(spark: SparkSession, root: str, out_dir: str) -> Da
         save_detector(spark, Trained("NaiveBayes", model, rows), f"{out_dir}/models/{name}")
         detectors.append(detection.Detector(name, rank, load_detector(spark, f"{out_dir}/models/{name}")))
 
-    seen = traffic(spark, root)
-    scores = detection.score_candidates(seen.terms, detectors)
-    detection.request_verdicts(seen.requests, scores).drop("location").write.mode("overwrite").parquet(f"{out_dir}/verdicts")
+    for used in (counts, rows):
+        used.unpersist()
+
+    # Verdicts and the report below both read these.  On disk, they leave the memory to the tasks.
+    requests = traffic(spark, root).requests.select("request_id", "ts", "src_ip", "candidates").persist(StorageLevel.DISK_ONLY)
+    candidates = explode_candidates(requests)
+    scores = detection.score_candidates(detection.candidate_terms(candidates), detectors).persist(StorageLevel.DISK_ONLY)
+    detection.request_verdicts(requests, scores).drop("location").write.mode("overwrite").parquet(f"{out_dir}/verdicts")
     verdicts = spark.read.parquet(f"{out_dir}/verdicts")
     detection.request_blocklist(verdicts, read_table(spark, root, "ip_allowlist")).write.mode("overwrite").parquet(f"{out_dir}/blocklist")
-    for r in detection.unscored_counts(seen.candidates, scores, [d.name for d in detectors]).collect():
+    for r in detection.unscored_counts(candidates, scores, [d.name for d in detectors]).collect():
         print(f"{r['detector']}: {r['unscored']} of {r['candidates']} candidates could not be scored")
+    for used in (scores, requests):
+        used.unpersist()
     return verdicts
 
 

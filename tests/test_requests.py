@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,6 +46,19 @@ def _detector(spark, name, rank, weights, prior=-1.0):
     return detection.Detector(name, rank, NaiveBayesModel(table, prior, {}))
 
 
+def test_a_candidate_is_one_group_for_all_detectors(spark):
+    candidates = spark.createDataFrame([(1, 0, "a b a"), (1, 1, "b"), (1, 1, "b"), (2, 0, "unknown"), (3, 0, None), (None, 0, "a"), (4, 0, "")],
+                                       "request_id long, pos int, payload string")
+    detectors = [_detector(spark, "First", 1, {"a": 2.0, "b": 0.5}), _detector(spark, "Second", 2, {"b": -1.0, "c": 9.0}, prior=1.5)]
+    scores = detection.score_candidates(detection.candidate_terms(candidates), detectors)
+    assert {tuple(r) for r in scores.collect()} == {
+        (1, 0, "First", 1, 3.5, True), (1, 0, "Second", 2, 0.5, True),
+        (1, 1, "First", 1, 0.0, False), (1, 1, "Second", 2, -0.5, False),
+        (None, 0, "First", 1, 1.0, True),
+    }
+    assert re.search(r"Aggregate \[request_id#\d+L?, pos#\d+\]", scores._jdf.queryExecution().optimizedPlan().toString())
+
+
 @pytest.fixture(scope="module")
 def screened(spark):
     reqs = spark.createDataFrame([
