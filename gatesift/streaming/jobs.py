stream_blocklist: read the ids of a batch once

Symptom: The stream read its requests more often than its result needs.
Evidence: Noting the ids of a batch read it twice, once for the days of its requests and once for the ids.
Fix: Both now come from one read of two columns, which is kept until the ids are noted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2108 -> 1806 s, shuffle 3.92 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 9.18 -> 5.80 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 438 -> 269 MB; at 6 GB of input CPU 10168 -> 7112 s, shuffle 38.85 -> 25.11 GB, spill 0.79 -> 0.00 GB, read 54.65 -> 34.36 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 974 -> 740 MB; with hot keys, at 1 GB of input CPU 2111 -> 1712 s, shuffle 3.91 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 9.08 -> 5.79 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 439 -> 270 MB.

@@ -57,11 +57,14 @@ def new_requests(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
     The result is not computed here: it later reads only the columns that the caller uses.
     """
     day = F.coalesce(F.date_format("received_at", "yyyy-MM-dd"), F.lit("none")).alias("day")
-    days = [r["day"] for r in batch.select(day).distinct().collect()]
-    earlier = sinks.seen_ids(batch.sparkSession, seen, days, batch_id)
-    fresh = batch.dropDuplicates(["request_id"]).join(earlier, "request_id", "left_anti")
-    sinks.note_ids(fresh.select("request_id", day), seen, batch_id)
-    return fresh
+    ids = keep(batch.select("request_id", day))
+    try:
+        days = [r["day"] for r in ids.select("day").distinct().collect()]
+        earlier = sinks.seen_ids(batch.sparkSession, seen, days, batch_id)
+        sinks.note_ids(ids.dropDuplicates(["request_id"]).join(earlier, "request_id", "left_anti"), seen, batch_id)
+    finally:
+        ids.unpersist()
+    return batch.dropDuplicates(["request_id"]).join(earlier, "request_id", "left_anti")
 
 
 def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:

@@ -129,6 +129,25 @@ def test_late_requests_are_kept_and_copies_dropped(spark, tmp_path):
         assert sorted(r.request_id for r in jobs.new_requests(second, 1, seen).collect()) == [3, 4]
 
 
+def test_noting_ids_reads_a_batch_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(at):
+        read.add(1)
+        return at
+
+    ids = [(1, "2026-03-05 10:00:00"), (1, "2026-03-06 10:00:00"), (2, None), (None, "2026-03-05 10:00:00")]
+    plain = spark.createDataFrame(ids, "request_id long, received_at string")
+    batch = plain.withColumn("received_at", F.udf(counted, "string")("received_at").cast("timestamp"))
+    held = set(spark.sparkContext._jsc.getPersistentRDDs())
+    fresh = jobs.new_requests(batch, 0, str(tmp_path / "seen"))
+    assert read.value == len(ids)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= held
+    assert {r.request_id for r in fresh.collect()} == {None, 1, 2}
+    later = jobs.new_requests(plain.withColumn("received_at", F.to_timestamp("received_at")), 1, str(tmp_path / "seen"))
+    assert [r.request_id for r in later.collect()] == [None]  # no id to know it by
+
+
 def test_blocklist_streams_take_all_verdict_files_at_once(spark, sf_small):
     listed = {r.src_ip for r in stream_queries.stream_blocklist(spark, sf_small).collect()}
     assert listed == {r.src_ip for r in stream_queries.merge_blocklist_table(spark, sf_small).collect()}
